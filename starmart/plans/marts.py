@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.load import FACT_TABLE, Warehouse, loaded_warehouse
+from starmart.plans.load import FACT_TABLE, WAREHOUSE_SQL, Warehouse, loaded_warehouse
 from starmart.session import shared_dir
 
 MART_DATABASE = "mart"
@@ -95,3 +95,8 @@ def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish ``mart.delivery_mart`` over the loaded warehouse and return it."""
     return publish_view(spark, "delivery_mart", delivery_mart_sql(loaded_warehouse(spark, source_dir)))
+
+
+# -- reference SQL (DuckDB dialect, over the raw tables) -----------------------------------------
+SALES_MART_SQL = WAREHOUSE_SQL + "SELECT * FROM sales_mart"
+DELIVERY_MART_SQL = WAREHOUSE_SQL + "SELECT * FROM delivery_mart"

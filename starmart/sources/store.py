@@ -2,22 +2,39 @@
 
 Parquet tables have no MERGE, identity columns or transactions, so a load
 never rewrites the folder it reads.  Each write of a table goes to a new
-folder ``<root>/<table>/v=<n>``; the write becomes current only when a row
-naming it is appended to ``<root>/_commits``.  A load that stops half-way
-leaves an uncommitted folder that the next attempt overwrites, and readers
-keep seeing the last committed version.  Appending the commit row is a
-single-file Spark job commit, so it either lands whole or not at all.
+folder ``<root>/<table>/v=<n>``; the write becomes current only when an
+empty marker file ``<root>/_commits/<table>.<n>`` is created after the
+write's own job commit.  A load that stops half-way leaves an uncommitted
+folder that the next attempt overwrites, and readers keep seeing the last
+committed version.  Markers are created through the Hadoop FileSystem of
+the path, so the same code works on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "table_name string, version int, committed_at timestamp_ntz"
+
+class _FileSystem:
+    """The Hadoop FileSystem behind a path (listing and empty marker files)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def list_names(self, folder: str) -> list[str]:
+        path = self._Path(folder)
+        if not self._fs.exists(path):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(path)]
+
+    def touch(self, file: str) -> None:
+        self._fs.create(self._Path(file), True).close()
+
+    def exists(self, file: str) -> bool:
+        return bool(self._fs.exists(self._Path(file)))
 
 
 class TableStore:
@@ -27,21 +44,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, int] | None = None
+        self._fs = _FileSystem(spark, self.root)
 
     # -- commit list -------------------------------------------------------
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
     def versions(self) -> dict[str, int]:
-        """Latest committed version of every table (read once, then tracked)."""
+        """Latest committed version of every table (listed once, then tracked)."""
         if self._versions is None:
-            try:
-                rows = (self.spark.read.parquet(self._commits_path())
-                        .groupBy("table_name").agg(F.max("version").alias("v"))
-                        .collect())
-                self._versions = {r["table_name"]: int(r["v"]) for r in rows}
-            except AnalysisException:
-                self._versions = {}
+            found: dict[str, int] = {}
+            for name in self._fs.list_names(self._commits_path()):
+                table, _, version = name.rpartition(".")
+                if table and version.isdigit():
+                    found[table] = max(found.get(table, 0), int(version))
+            self._versions = found
         return self._versions
 
     def has(self, name: str) -> bool:
@@ -76,9 +93,7 @@ class TableStore:
         return version
 
     def commit(self, name: str, version: int) -> None:
-        row = [(name, version, _dt.datetime.now().replace(microsecond=0))]
-        (self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._commits_path()))
+        self._fs.touch(f"{self._commits_path()}/{name}.{version}")
         self.versions()[name] = version
 
     def staged(self, name: str, version: int) -> DataFrame:
