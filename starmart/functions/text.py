@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: str | Column) -> Column:
@@ -55,13 +56,13 @@ def _strip_marks(s: str | None) -> str | None:
         "NFC", "".join(ch for ch in decomposed if not unicodedata.combining(ch)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unicode_fold(s: pd.Series) -> pd.Series:
     """NFC composition, lower-casing and trimming of white space (vectorised)."""
     return s.map(_nfc_lower_strip)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """Remove combining marks, so 'são' and 'sao' compare equal (vectorised)."""
     return s.map(_strip_marks)

@@ -117,8 +117,9 @@ FROM o GROUP BY 1, 2"""
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """How fast reviews are answered, per review score (distinct rows)."""
     r = read_sources(spark, source_dir, ["reviews"])["reviews"].distinct()
-    hours = (F.unix_micros(F.col("review_answer_timestamp").cast("timestamp"))
-             - F.unix_micros(F.col("review_creation_date").cast("timestamp"))) / F.lit(3_600_000_000)
+    # timestamps carry no zone, so the difference is taken without any zone shift
+    hours = F.expr("timestampdiff(MICROSECOND, review_creation_date, review_answer_timestamp)") \
+        / F.lit(3_600_000_000)
     answered = F.col("review_answer_timestamp").isNotNull() & F.col("review_creation_date").isNotNull()
     h = F.when(answered, hours)
     out = r.groupBy("review_score").agg(
