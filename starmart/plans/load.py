@@ -496,3 +496,67 @@ SELECT o.order_id, CAST(NULL AS BIGINT) AS customer_key, s.status_key,
        CAST(date_diff('day', CAST(o.order_delivered_carrier_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS days_carrier_to_customer,
        CAST(date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS days_total
 FROM order_headers o LEFT JOIN status s ON s.order_status = rtrim(lower(o.order_status))"""
+
+
+# -- scenarios over a fresh warehouse ------------------------------------------------------------
+def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """An empty warehouse in a new folder under the shared folder."""
+    import uuid
+    return Warehouse(spark, f"{shared_dir(spark)}/starmart/runs/{label}-{uuid.uuid4().hex[:12]}")
+
+
+class KeyDriftError(AssertionError):
+    """A surrogate key changed between loads."""
+
+
+def reload_history(spark: SparkSession, first: Sources, second: Sources,
+                   wh: Warehouse | None = None) -> DataFrame:
+    """Load ``first`` then ``second`` into one warehouse and report, per
+    customer version after both loads, whether it existed after the first
+    load and whether it kept its key.  Product and seller keys must also
+    survive the reload; a changed key raises :class:`KeyDriftError`."""
+    wh = wh or fresh_warehouse(spark, "reload")
+    wh.full_load(first)
+    before = {t: wh.table(t).checkpoint(eager=True) for t in ["dim_customer", "dim_product", "dim_seller"]}
+    wh.full_load(second)
+    for table, key, bk in [("dim_product", "product_key", ["product_id"]),
+                           ("dim_seller", "seller_key", ["seller_id"])]:
+        moved = (before[table].select(*bk, F.col(key).alias("_old"))
+                 .join(wh.table(table).select(*bk, key), bk)
+                 .where(F.col("_old") != F.col(key)).limit(1).count())
+        if moved:
+            raise KeyDriftError(f"{table}: a {key} changed between loads")
+    vk = dims.CUSTOMER_VERSION_KEY
+    old = before["dim_customer"].select(*[F.col(c).alias(f"_o_{c}") for c in vk],
+                                        F.col("customer_key").alias("_old_key"))
+    cur = wh.table("dim_customer")
+    on = None
+    for c in vk:
+        cond = cur[c].eqNullSafe(old[f"_o_{c}"])
+        on = cond if on is None else on & cond
+    joined = cur.join(old, on, "left")
+    in_first = F.col("_old_key").isNotNull()
+    return joined.select(*vk, "start_date", "end_date", "is_current", in_first.alias("in_first_load"),
+                         F.when(in_first, F.col("_old_key") == F.col("customer_key")).alias("key_kept"))
+
+
+def month_refresh_summary(spark: SparkSession, sources: Sources, extract: Sources,
+                          wh: Warehouse | None = None) -> DataFrame:
+    """Load the warehouse, refresh the fact months held by ``extract`` in place,
+    and report items and revenue per stored purchase month."""
+    wh = wh or fresh_warehouse(spark, "month-refresh")
+    wh.full_load(sources)
+    fact = wh.refresh_fact_months(extract)
+    return (fact.groupBy(F.col(facts.FACT_PARTITION).cast("int").alias("yyyymm"))
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(20,2)").alias("revenue")))
+
+
+def partial_extract_violations(spark: SparkSession, full: Sources, partial: Sources,
+                               wh: Warehouse | None = None) -> DataFrame:
+    """Load the customer dimension from ``full``, merge ``partial`` into it, and
+    list people left without exactly one current version."""
+    from starmart.plans.checks import current_version_violations
+    wh = wh or fresh_warehouse(spark, "partial-extract")
+    centroids = wh.centroids(full)
+    wh.load_dim_customer(full, centroids)
+    return current_version_violations(wh.load_dim_customer(partial, centroids))
