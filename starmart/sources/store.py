@@ -37,6 +37,11 @@ class _FileSystem:
         return bool(self._fs.exists(self._Path(file)))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    return _FileSystem(spark, path).exists(path)
+
+
 class TableStore:
     """Versioned tables under one root folder (on a shared file system)."""
 
