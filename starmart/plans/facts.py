@@ -141,9 +141,9 @@ def order_lookups(orders: DataFrame, customers: DataFrame, dim_customer: DataFra
 
 def item_fact_candidates(items: DataFrame, lookups: DataFrame, dim_product: DataFrame,
                          dim_seller: DataFrame) -> DataFrame:
-    """Items (already de-duplicated, with price and freight) joined to their
-    order lookups, product and seller; ``_lost`` names the first missing
-    reference, NULL for rows that belong in the fact."""
+    """De-duplicated items joined to their order lookups, product and seller;
+    ``_lost`` names the first missing reference (NULL when all are found),
+    and the item flags ``_conflict`` and ``_null_money`` are carried along."""
     products = dim_product.select("product_id", "product_key")
     sellers = dim_seller.select("seller_id", "seller_key")
     joined = (items.join(lookups, "order_id", "left")
@@ -162,7 +162,7 @@ def item_fact_candidates(items: DataFrame, lookups: DataFrame, dim_product: Data
         "payment_installments", "review_score", "delivery_days", "delivery_delay_days",
         F.lit(1).alias("item_count"),
         F.when(F.col("order_item_id") == 1, 1).otherwise(0).alias("is_first_item"),
-        lost.alias("_lost"))
+        lost.alias("_lost"), "_conflict", "_null_money")
 
 
 # -- lifecycle snapshot ------------------------------------------------------------------

@@ -109,30 +109,32 @@ class Warehouse:
             sources["customers"], sources["order_headers"], centroids,
             self.store.read_or_none("dim_customer")))
 
-    def build_fact(self, sources: Sources) -> tuple[DataFrame, Observation, Observation]:
-        """The item fact plan over the written dimensions, with two observations:
-        grain conflicts and quarantined rows, and items lost per reason."""
+    def build_fact(self, sources: Sources) -> tuple[DataFrame, Observation]:
+        """The item fact plan over the written dimensions, and one observation
+        counting grain conflicts, quarantined rows and items lost per reason.
+
+        Every distinct item flows through the joins with its flags and is
+        counted once at the end, where only clean rows pass into the fact."""
         checked = facts.distinct_items(sources["order_items"])
         null_money = F.col("price").isNull() | F.col("freight_value").isNull()
-        grain = Observation("item_grain")
-        checked = checked.observe(
-            grain, F.count(F.lit(1)).alias("distinct_items"),
-            F.count_if(F.col("_conflict")).alias("conflicts"),
-            F.count_if(~F.col("_conflict") & null_money).alias("quarantined"))
-        good = checked.where(~F.col("_conflict") & ~null_money).drop("_conflict")
+        checked = checked.withColumn("_null_money", null_money)
         lookups = facts.order_lookups(
             sources["order_headers"], sources["customers"], self.table("dim_customer"),
             self.table("dim_order_status"), self.table("dim_payment"), sources["payments"],
             sources["reviews"])
-        candidates = facts.item_fact_candidates(good, lookups, self.table("dim_product"),
+        candidates = facts.item_fact_candidates(checked, lookups, self.table("dim_product"),
                                                 self.table("dim_seller"))
-        lost = Observation("item_loss")
+        clean = ~F.col("_conflict") & ~F.col("_null_money")
+        counts = Observation("item_fact")
         candidates = candidates.observe(
-            lost, F.count(F.lit(1)).alias("candidates"),
-            *[F.count_if(F.col("_lost") == r).alias(r) for r in facts.ITEM_LOSS_REASONS])
-        fact = (candidates.where(F.col("_lost").isNull()).drop("_lost")
+            counts, F.count(F.lit(1)).alias("distinct_items"),
+            F.count_if(F.col("_conflict")).alias("conflicts"),
+            F.count_if(~F.col("_conflict") & F.col("_null_money")).alias("quarantined"),
+            *[F.count_if(clean & (F.col("_lost") == r)).alias(r) for r in facts.ITEM_LOSS_REASONS])
+        fact = (candidates.where(clean & F.col("_lost").isNull())
+                .drop("_lost", "_conflict", "_null_money")
                 .withColumn(facts.FACT_PARTITION, facts.purchase_month()))
-        return fact, grain, lost
+        return fact, counts
 
     def load_fact(self, sources: Sources) -> DataFrame:
         """Rebuild the item fact; replace the current one only after its checks pass.
@@ -141,11 +143,11 @@ class Warehouse:
         load and keep the previous fact.  Items with a NULL price or freight
         are quarantined, and items lost to a missing order, customer,
         customer version, product or seller are counted in a load report."""
-        fact, grain, lost = self.build_fact(sources)
+        fact, counts = self.build_fact(sources)
         # Rebalance so each month is written as a few well-sized files.
         version = self.store.stage(FACT_TABLE, fact.hint("rebalance", facts.FACT_PARTITION),
                                    partition_by=[facts.FACT_PARTITION])
-        g, lst = grain.get, lost.get
+        g = lst = counts.get
         if g.get("conflicts", 0):
             raise FactGrainError(
                 f"{g['conflicts']} (order_id, order_item_id) keys hold different rows; "
@@ -184,20 +186,21 @@ class Warehouse:
     # -- lifecycle snapshot -----------------------------------------------------------
     def upsert_fulfillment(self, orders: DataFrame) -> DataFrame:
         """Upsert the order-lifecycle snapshot from order headers (its own job,
-        outside the full load).  Needs the status dimension."""
-        if not self.store.has("dim_order_status"):
-            self.store.write("dim_order_status", dims.build_dim_order_status(orders, None))
+        outside the full load).  New statuses are first added to the status
+        dimension, so every status of the input has a key."""
+        status = self.store.write("dim_order_status", dims.build_dim_order_status(
+            orders, self.store.read_or_none("dim_order_status")))
         return self.store.write(FULFILLMENT_TABLE, facts.upsert_fulfillment(
-            self.store.read_or_none(FULFILLMENT_TABLE), orders, self.table("dim_order_status")))
+            self.store.read_or_none(FULFILLMENT_TABLE), orders, status))
 
     # -- month refresh ----------------------------------------------------------------
     def refresh_fact_months(self, extract: Sources) -> DataFrame:
         """Rebuild the fact rows of the purchase months an extract holds and
         replace only those month partitions of the current fact."""
-        fact, grain, _ = self.build_fact(extract)
+        fact, counts = self.build_fact(extract)
         self.store.overwrite_partitions(FACT_TABLE, fact.hint("rebalance", facts.FACT_PARTITION),
                                         [facts.FACT_PARTITION])
-        if grain.get.get("conflicts", 0):
+        if counts.get.get("conflicts", 0):
             raise FactGrainError("the extract holds different rows under one item key")
         return self.store.read(FACT_TABLE)
 
