@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions as dims
@@ -109,57 +109,70 @@ class Warehouse:
             sources["customers"], sources["order_headers"], centroids,
             self.store.read_or_none("dim_customer")))
 
-    def build_fact(self, sources: Sources) -> tuple[DataFrame, Observation]:
-        """The item fact plan over the written dimensions, and one observation
-        counting grain conflicts, quarantined rows and items lost per reason.
-
-        Every distinct item flows through the joins with its flags and is
-        counted once at the end, where only clean rows pass into the fact."""
+    def checked_items(self, sources: Sources) -> DataFrame:
+        """Distinct items with their grain-conflict and NULL-money flags, materialised
+        once (one shuffle on the item key) so the checks and the build share it."""
         checked = facts.distinct_items(sources["order_items"])
-        null_money = F.col("price").isNull() | F.col("freight_value").isNull()
-        checked = checked.withColumn("_null_money", null_money)
+        return checked.withColumn(
+            "_null_money", F.col("price").isNull() | F.col("freight_value").isNull()
+        ).checkpoint(eager=True)
+
+    def build_fact(self, checked: DataFrame, sources: Sources) -> DataFrame:
+        """Fact candidates over the written dimensions: every checked item with
+        ``_lost`` (the first missing reference) and its flags."""
         lookups = facts.order_lookups(
             sources["order_headers"], sources["customers"], self.table("dim_customer"),
             self.table("dim_order_status"), self.table("dim_payment"), sources["payments"],
             sources["reviews"])
-        candidates = facts.item_fact_candidates(checked, lookups, self.table("dim_product"),
-                                                self.table("dim_seller"))
-        clean = ~F.col("_conflict") & ~F.col("_null_money")
-        counts = Observation("item_fact")
-        candidates = candidates.observe(
-            counts, F.count(F.lit(1)).alias("distinct_items"),
-            F.count_if(F.col("_conflict")).alias("conflicts"),
-            F.count_if(~F.col("_conflict") & F.col("_null_money")).alias("quarantined"),
-            *[F.count_if(clean & (F.col("_lost") == r)).alias(r) for r in facts.ITEM_LOSS_REASONS])
-        fact = (candidates.where(clean & F.col("_lost").isNull())
+        return facts.item_fact_candidates(checked, lookups, self.table("dim_product"),
+                                          self.table("dim_seller"))
+
+    @staticmethod
+    def _clean() -> F.Column:
+        return ~F.col("_conflict") & ~F.col("_null_money")
+
+    def _fact_rows(self, candidates: DataFrame) -> DataFrame:
+        return (candidates.where(self._clean() & F.col("_lost").isNull())
                 .drop("_lost", "_conflict", "_null_money")
                 .withColumn(facts.FACT_PARTITION, facts.purchase_month()))
-        return fact, counts
+
+    @staticmethod
+    def _require_one_row_per_key(checked: DataFrame) -> dict:
+        counts = checked.agg(F.count(F.lit(1)).alias("distinct_items"),
+                             F.count_if(F.col("_conflict")).alias("conflicts"),
+                             F.count_if(~F.col("_conflict") & F.col("_null_money")).alias("quarantined")
+                             ).first().asDict()
+        if counts["conflicts"]:
+            raise FactGrainError(
+                f"{counts['conflicts']} (order_id, order_item_id) keys hold different rows; "
+                "the fact is not replaced")
+        return counts
 
     def load_fact(self, sources: Sources) -> DataFrame:
         """Rebuild the item fact; replace the current one only after its checks pass.
 
         Exact repeats count once; two different rows sharing a key fail the
-        load and keep the previous fact.  Items with a NULL price or freight
-        are quarantined, and items lost to a missing order, customer,
-        customer version, product or seller are counted in a load report."""
-        fact, counts = self.build_fact(sources)
+        load before anything is written, keeping the previous fact.  Items
+        with a NULL price or freight are quarantined, and items lost to a
+        missing order, customer, customer version, product or seller are
+        counted in a load report."""
+        checked = self.checked_items(sources)
+        counts = self._require_one_row_per_key(checked)
+        candidates = self.build_fact(checked, sources)
         # Rebalance so each month is written as a few well-sized files.
-        version = self.store.stage(FACT_TABLE, fact.hint("rebalance", facts.FACT_PARTITION),
-                                   partition_by=[facts.FACT_PARTITION])
-        g = lst = counts.get
-        if g.get("conflicts", 0):
-            raise FactGrainError(
-                f"{g['conflicts']} (order_id, order_item_id) keys hold different rows; "
-                "the previous fact is kept")
+        version = self.store.stage(
+            FACT_TABLE, self._fact_rows(candidates).hint("rebalance", facts.FACT_PARTITION),
+            partition_by=[facts.FACT_PARTITION])
+        # The loss counts need only keys and flags, so this pass reads narrow columns.
+        lost = dict(candidates.where(self._clean() & F.col("_lost").isNotNull())
+                    .groupBy("_lost").agg(F.count(F.lit(1)).alias("n")).collect())
         self.store.commit(FACT_TABLE, version)
-        items = sources["order_items"]
         self.store.write("fact_order_item_quarantine",
-                         items.where(F.col("price").isNull() | F.col("freight_value").isNull())
-                         .distinct())
-        report = [("distinct_items", g.get("distinct_items", 0)),
-                  ("quarantined_null_money", g.get("quarantined", 0))]
-        report += [(r, lst.get(r, 0)) for r in facts.ITEM_LOSS_REASONS]
+                         checked.where(~F.col("_conflict") & F.col("_null_money"))
+                         .drop("_conflict", "_null_money"))
+        report = [("distinct_items", counts["distinct_items"]),
+                  ("quarantined_null_money", counts["quarantined"])]
+        report += [(r, int(lost.get(r, 0))) for r in facts.ITEM_LOSS_REASONS]
         self.store.write("fact_order_item_load_report", self.spark.createDataFrame(
             report, "measure string, items bigint").coalesce(1))
         return self.fact()
@@ -197,11 +210,11 @@ class Warehouse:
     def refresh_fact_months(self, extract: Sources) -> DataFrame:
         """Rebuild the fact rows of the purchase months an extract holds and
         replace only those month partitions of the current fact."""
-        fact, counts = self.build_fact(extract)
+        checked = self.checked_items(extract)
+        self._require_one_row_per_key(checked)
+        fact = self._fact_rows(self.build_fact(checked, extract))
         self.store.overwrite_partitions(FACT_TABLE, fact.hint("rebalance", facts.FACT_PARTITION),
                                         [facts.FACT_PARTITION])
-        if counts.get.get("conflicts", 0):
-            raise FactGrainError("the extract holds different rows under one item key")
         return self.store.read(FACT_TABLE)
 
 
