@@ -247,9 +247,12 @@ def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("order_purchase_timestamp").cast("date").alias("last_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("amount").cast(MONEY).alias("monetary"))
-    reference = per_person.agg(F.date_add(F.max("last_date"), 1)).first()[0]
+    # one row per person, used by five aggregations below: materialise it once
+    per_person = per_person.checkpoint(eager=True)
+    stats = per_person.agg(F.date_add(F.max("last_date"), 1).alias("ref"),
+                           F.count(F.lit(1)).alias("n")).first()
+    reference, n = stats["ref"], stats["n"]
     per_person = per_person.withColumn("recency_days", F.datediff(F.lit(reference), F.col("last_date")))
-    n = per_person.count()
     scored = per_person
     for value, rank_col, desc in [("recency_days", "_r", True), ("frequency", "_f", False),
                                   ("monetary", "_m", False)]:
@@ -303,3 +306,35 @@ def fulfillment_stage_durations(spark: SparkSession, source_dir: str) -> DataFra
 
 def state_upper(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", upper_code("customer_state").alias("customer_state"))
+
+
+def seller_handover_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each seller hands items to the carrier after the shipping limit.
+
+    Over distinct order items whose order has a carrier hand-over time and
+    whose item has a shipping limit: per seller, the items, the items handed
+    over late (hand-over time after the limit), their share, and the mean
+    hours of lateness over the late items."""
+    src = read_sources(spark, source_dir, ["order_items", "order_headers"])
+    carrier = src["order_headers"].where(F.col("order_delivered_carrier_date").isNotNull()) \
+        .select("order_id", "order_delivered_carrier_date")
+    items = (src["order_items"].distinct().where(F.col("shipping_limit_date").isNotNull())
+             .select("order_id", "seller_id", "shipping_limit_date").join(carrier, "order_id"))
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    hours = F.expr("timestampdiff(SECOND, shipping_limit_date, order_delivered_carrier_date)") / F.lit(3600.0)
+    out = items.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if(late).alias("late_items"),
+        F.avg(F.when(late, hours)).alias("avg_hours_late"))
+    return out.select("seller_id", "items", "late_items",
+                      (F.col("late_items") / F.col("items")).alias("late_share"), "avg_hours_late")
+
+
+SELLER_HANDOVER_PUNCTUALITY_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items WHERE shipping_limit_date IS NOT NULL),
+j AS (SELECT i.seller_id, o.order_delivered_carrier_date > i.shipping_limit_date AS late,
+             epoch(o.order_delivered_carrier_date - i.shipping_limit_date) / 3600.0 AS h
+      FROM i JOIN order_headers o ON o.order_id = i.order_id
+      WHERE o.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, count(*) AS items, count(*) FILTER (WHERE late) AS late_items,
+       (count(*) FILTER (WHERE late)) / count(*) AS late_share, avg(h) FILTER (WHERE late) AS avg_hours_late
+FROM j GROUP BY seller_id"""
