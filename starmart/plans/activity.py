@@ -304,6 +304,20 @@ def fulfillment_stage_durations(spark: SparkSession, source_dir: str) -> DataFra
                    ["days_to_approve", "days_to_carrier", "days_carrier_to_customer", "days_total"]]))
 
 
+def _fulfillment_sql() -> str:
+    from starmart.plans.load import FACT_ORDER_FULFILLMENT_UPSERT_SQL
+    return FACT_ORDER_FULFILLMENT_UPSERT_SQL
+
+
+FULFILLMENT_STAGE_DURATIONS_SQL = "WITH snap AS (" + _fulfillment_sql() + """)
+SELECT CAST(purchase_date_key // 100 AS INTEGER) AS yyyymm, count(*) AS orders,
+       avg(CAST(days_to_approve AS DOUBLE)) AS avg_days_to_approve,
+       avg(CAST(days_to_carrier AS DOUBLE)) AS avg_days_to_carrier,
+       avg(CAST(days_carrier_to_customer AS DOUBLE)) AS avg_days_carrier_to_customer,
+       avg(CAST(days_total AS DOUBLE)) AS avg_days_total
+FROM snap WHERE purchase_date_key <> -1 GROUP BY 1"""
+
+
 def state_upper(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", upper_code("customer_state").alias("customer_state"))
 

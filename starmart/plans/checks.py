@@ -55,6 +55,24 @@ def profile_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([q.missing_values(src[t], t) for t in SOURCE_TABLES])
 
 
+def _missing_sql(table: str) -> str:
+    from pyspark.sql import types as T
+    from starmart.schemas import SOURCE_SCHEMAS
+    parts = []
+    for f in SOURCE_SCHEMAS[table].fields:
+        blank = (f"count(*) FILTER (WHERE trim({f.name}) = '')"
+                 if isinstance(f.dataType, T.StringType) else "0")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_rows, CAST({blank} AS BIGINT) AS blank_rows, "
+            f"CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {f.name} IS NULL) + {blank}) / count(*) END "
+            f"AS missing_share FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_MISSING_VALUES_SQL = "\nUNION ALL ".join(_missing_sql(t) for t in SOURCE_TABLES)
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every column the operational sources declare required."""
     src = read_sources(spark, source_dir, list(REQUIRED_COLUMNS))
@@ -275,6 +293,21 @@ def control_totals_vs_staging(spark: SparkSession, source_dir: str) -> DataFrame
     return control_totals(read_sources(spark, source_dir, ["order_items"])["order_items"], wh.fact())
 
 
+CONTROL_TOTALS_VS_STAGING_SQL = WAREHOUSE_SQL + """,
+src AS (SELECT count(*) AS item_rows, sum(price) AS total_price, sum(freight_value) AS total_freight,
+               count(DISTINCT order_id) AS orders, count(*) FILTER (WHERE order_item_id = 1) AS first_items
+        FROM (SELECT DISTINCT * FROM order_items)),
+fx AS (SELECT count(*) AS item_rows, sum(price) AS total_price, sum(freight_value) AS total_freight,
+              count(DISTINCT order_id) AS orders, sum(is_first_item) AS first_items FROM fact),
+m AS (
+  SELECT 'item_rows' AS measure, CAST(src.item_rows AS DECIMAL(38,2)) AS s, CAST(fx.item_rows AS DECIMAL(38,2)) AS f FROM src, fx
+  UNION ALL SELECT 'total_price', CAST(src.total_price AS DECIMAL(38,2)), CAST(fx.total_price AS DECIMAL(38,2)) FROM src, fx
+  UNION ALL SELECT 'total_freight', CAST(src.total_freight AS DECIMAL(38,2)), CAST(fx.total_freight AS DECIMAL(38,2)) FROM src, fx
+  UNION ALL SELECT 'orders', CAST(src.orders AS DECIMAL(38,2)), CAST(fx.orders AS DECIMAL(38,2)) FROM src, fx
+  UNION ALL SELECT 'first_items', CAST(src.first_items AS DECIMAL(38,2)), CAST(fx.first_items AS DECIMAL(38,2)) FROM src, fx)
+SELECT measure, s AS source_value, f AS fact_value, CAST(s - f AS DECIMAL(38,2)) AS difference FROM m"""
+
+
 def current_version_violations(dim_customer: DataFrame) -> DataFrame:
     """People without exactly one current version: (customer_unique_id, current_versions)."""
     return (dim_customer.groupBy("customer_unique_id")

@@ -452,6 +452,26 @@ def seller_customer_distance_freight(spark: SparkSession, source_dir: str) -> Da
         F.avg(late).alias("late_rate"))
 
 
+SELLER_CUSTOMER_DISTANCE_FREIGHT_SQL = WAREHOUSE_SQL + """,
+d AS (
+  SELECT f.*, 2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(c.latitude) - radians(s.latitude)) / 2), 2)
+           + cos(radians(s.latitude)) * cos(radians(c.latitude))
+             * pow(sin((radians(c.longitude) - radians(s.longitude)) / 2), 2)))) AS distance_km
+  FROM fact f JOIN dim_seller s ON s.seller_key = f.seller_key
+  JOIN dim_customer c ON c.customer_key = f.customer_key
+  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+    AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL)
+SELECT CASE WHEN distance_km >= 2000 THEN 2000 WHEN distance_km >= 1000 THEN 1000
+            WHEN distance_km >= 500 THEN 500 WHEN distance_km >= 200 THEN 200
+            WHEN distance_km >= 50 THEN 50 ELSE 0 END AS band_km,
+       count(*) AS items, avg(distance_km) AS avg_distance_km,
+       avg(CAST(freight_value AS DOUBLE)) AS avg_freight, avg(CAST(delivery_days AS DOUBLE)) AS avg_days,
+       avg(CASE WHEN delivery_days IS NOT NULL THEN CASE WHEN delivery_delay_days > 0 THEN 1.0 ELSE 0.0 END END)
+         AS late_rate
+FROM d GROUP BY 1"""
+
+
 def category_copurchase_pairs(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
     """Pairs of categories bought in the same order, with support and lift.
 
