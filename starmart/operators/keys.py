@@ -45,6 +45,8 @@ def assign_surrogate_keys(df: DataFrame, key_col: str, order_cols: list[str | Co
     is deterministic.  Keys are ``bigint``."""
     spark = df.sparkSession
     shared_dir(spark)  # make sure a reliable checkpoint folder is set
+    # Materialise the new rows once: the size check and the numbering both read them.
+    df = df.checkpoint(eager=True)
     if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
         # Bounded by the check above, so one task may number them all.
         ordered = Window.orderBy(*order_cols)

@@ -79,7 +79,10 @@ def merge_into(target: DataFrame | None, source: DataFrame, on: list[str],
                 return F.when(s_here, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
             return F.when(t_here, F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}"))
 
-        merged = joined.select(*[pick(c).alias(c) for c in columns], t_here.alias("_matched"))
+        # Materialised once: the existing rows, the count of new rows and their
+        # numbering all read it, instead of each re-running the full outer join.
+        merged = joined.select(*[pick(c).alias(c) for c in columns],
+                               t_here.alias("_matched")).checkpoint(eager=True)
         existing = merged.where("_matched").drop("_matched")
         new_rows = merged.where(~F.col("_matched")).drop("_matched")
         if key_col:
@@ -96,7 +99,8 @@ def insert_if_new(target: DataFrame | None, values: DataFrame, key_col: str,
     """Append values not yet in the dimension; never update or delete.
 
     ``seed_rows`` (such as the unknown member) start an empty dimension."""
-    distinct = values.select(value_col).distinct()
+    # distinct values are few; materialise them so the source is scanned once
+    distinct = values.select(value_col).distinct().checkpoint(eager=True)
     if target is None:
         target = seed_rows
     if target is None:
