@@ -17,6 +17,8 @@ landed and stops; a long-running trigger works the same way).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +40,24 @@ def read_landing(spark: SparkSession, landing: str, table: str, files_per_batch:
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state partitions (stateful operators
+    take their partition count from ``spark.sql.shuffle.partitions`` when a
+    query first starts; the checkpoint keeps it afterwards).  The session
+    setting is restored on exit; None leaves it as it is."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything that has landed."""
     query.awaitTermination()
@@ -87,11 +107,12 @@ def late_delivery_alerts(orders: DataFrame) -> DataFrame:
 
 
 def stream_late_delivery_alerts(spark: SparkSession, landing: str, target: str,
-                                checkpoint: str) -> DataFrame:
-    q = (late_delivery_alerts(read_landing(spark, landing, "order_headers"))
-         .writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
+                                checkpoint: str, partitions: int | None = None) -> DataFrame:
+    with state_partitions(spark, partitions):
+        q = (late_delivery_alerts(read_landing(spark, landing, "order_headers"))
+             .writeStream.format("parquet").option("path", target)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
     run_until_caught_up(q)
     return spark.read.parquet(target)
 
@@ -114,11 +135,13 @@ def low_score_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFram
 
 
 def stream_low_score_reviews(spark: SparkSession, landing: str, orders: DataFrame,
-                             customers: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    q = (low_score_reviews(read_landing(spark, landing, "reviews"), orders, customers)
-         .writeStream.format("parquet").option("path", target)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
+                             customers: DataFrame, target: str, checkpoint: str,
+                             partitions: int | None = None) -> DataFrame:
+    with state_partitions(spark, partitions):
+        q = (low_score_reviews(read_landing(spark, landing, "reviews"), orders, customers)
+             .writeStream.format("parquet").option("path", target)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
     run_until_caught_up(q)
     return spark.read.parquet(target)
 
