@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,12 +224,28 @@ class Warehouse:
         return self.store.read(FACT_TABLE)
 
 
+_LOAD_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOAD_LOCKS.setdefault(root, threading.Lock())
+
+
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of the extract in ``source_dir``, loading it if it is not loaded yet."""
+    """The warehouse of the extract in ``source_dir``, loading it if it is not loaded yet.
+
+    Jobs running in threads of one application share the load instead of
+    writing the same folder at once."""
     sources = read_sources(spark, source_dir)
     wh = Warehouse.for_sources(spark, sources)
-    if not wh.is_loaded():
-        wh.full_load(sources)
+    if wh.is_loaded():
+        return wh
+    with _lock_for(wh.root):
+        wh = Warehouse.for_sources(spark, sources)
+        if not wh.is_loaded():
+            wh.full_load(sources)
     return wh
 
 

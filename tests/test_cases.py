@@ -235,3 +235,24 @@ def test_keys_do_not_depend_on_partitions(spark):
             assert rows(out, "bk", "key") == want
     finally:
         keys.SINGLE_TASK_ROWS = limit
+
+
+def test_month_refresh_touches_only_its_partition(spark, tmp_path):
+    import glob
+    import os
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    base = sources(
+        spark, "months",
+        customers=[customer("c1", "P", "01001"), customer("c2", "P", "01001")],
+        order_headers=[order("o1", "c1", "2018-07-10 10:00:00"), order("o2", "c2", "2018-08-10 10:00:00")],
+        order_items=[item("o1", 1, price=10), item("o2", 1, price=20)],
+        products=[product("p1")], sellers=[seller("s1")])
+    wh.full_load(base)
+    folder = wh.store.path("fact_order_item")
+    july = {(f, os.path.getmtime(f)) for f in glob.glob(f"{folder}/yyyymm=201807/*.parquet")}
+    extract = base.replace(
+        "months-fix", order_headers=table(spark, "order_headers", [order("o2", "c2", "2018-08-10 10:00:00")]),
+        order_items=table(spark, "order_items", [item("o2", 1, price=21)]))
+    wh.refresh_fact_months(extract)
+    assert {(f, os.path.getmtime(f)) for f in glob.glob(f"{folder}/yyyymm=201807/*.parquet")} == july
+    assert rows(wh.fact(), "order_id", "price") == [("o1", money(10)), ("o2", money(21))]
