@@ -32,39 +32,64 @@ def _parquet(wh: Warehouse, table: str) -> str:
     return f"parquet.`{wh.store.path(table)}`"
 
 
-def sales_mart_sql(wh: Warehouse) -> str:
+# Output column -> (dimension alias, expression).  Alias "f" is the fact itself.
+_SALES = {
+    "purchase_date": ("d", "d.full_date"), "year": ("d", "d.year"),
+    "quarter_name": ("d", "d.quarter_name"), "month_name": ("d", "d.month_name"),
+    "year_month": ("d", "d.year_month"), "customer_unique_id": ("c", "c.customer_unique_id"),
+    "customer_region": ("c", "c.region"), "customer_state": ("c", "c.state"),
+    "customer_city": ("c", "c.city"), "product_category": ("p", "p.category_name_en"),
+    "seller_id": ("s", "s.seller_id"), "seller_state": ("s", "s.state"),
+    "payment_type": ("pay", "pay.payment_type"), "order_status": ("st", "st.order_status"),
+    "order_id": ("f", "f.order_id"), "price": ("f", "f.price"), "freight_value": ("f", "f.freight_value"),
+    "item_total": ("f", "f.item_total"), "payment_installments": ("f", "f.payment_installments"),
+    "review_score": ("f", "f.review_score"), "item_count": ("f", "f.item_count"),
+    "is_first_item": ("f", "f.is_first_item"),
+}
+_DELIVERY = {
+    "year": ("d", "d.year"), "year_month": ("d", "d.year_month"),
+    "customer_region": ("c", "c.region"), "customer_state": ("c", "c.state"),
+    "seller_state": ("s", "s.state"), "weight_class": ("p", "p.weight_class"),
+    "product_category": ("p", "p.category_name_en"), "order_id": ("f", "f.order_id"),
+    "freight_value": ("f", "f.freight_value"), "delivery_days": ("f", "f.delivery_days"),
+    "delivery_delay_days": ("f", "f.delivery_delay_days"),
+    "is_late": ("f", "CASE WHEN f.delivery_delay_days > 0 THEN 1 ELSE 0 END"),
+    "review_score": ("f", "f.review_score"),
+}
+_JOINS = [("d", "dim_date", "d.date_key = f.purchase_date_key"),
+          ("c", "dim_customer", "c.customer_key = f.customer_key"),
+          ("p", "dim_product", "p.product_key = f.product_key"),
+          ("s", "dim_seller", "s.seller_key = f.seller_key"),
+          ("pay", "dim_payment", "pay.payment_key = f.payment_key"),
+          ("st", "dim_order_status", "st.status_key = f.status_key")]
+
+
+def _mart_sql(wh: Warehouse, spec: dict[str, tuple[str, str]], columns: list[str],
+              where: str = "") -> str:
+    """The mart over the committed tables, joining only the dimensions whose
+    columns are asked for.
+
+    The load guarantees that every key of the fact has its dimension row
+    (keys come from the dimensions, unknown members exist, keys are never
+    deleted), so the other inner joins could not drop a row and are left
+    out; the calendar join does filter (purchase dates outside its range)
+    and is always kept.  On a large fact this saves the shuffle of the fact
+    against the customer dimension whenever no customer column is used."""
     wh.calendar()
-    return f"""
-SELECT /*+ BROADCAST(d) */
-       d.full_date AS purchase_date, d.year, d.quarter_name, d.month_name, d.year_month,
-       c.customer_unique_id, c.region AS customer_region, c.state AS customer_state,
-       c.city AS customer_city, p.category_name_en AS product_category, s.seller_id,
-       s.state AS seller_state, pay.payment_type, st.order_status, f.order_id,
-       f.price, f.freight_value, f.item_total, f.payment_installments, f.review_score,
-       f.item_count, f.is_first_item
-FROM {_parquet(wh, FACT_TABLE)} f
-JOIN {_parquet(wh, 'dim_date')} d ON d.date_key = f.purchase_date_key
-JOIN {_parquet(wh, 'dim_customer')} c ON c.customer_key = f.customer_key
-JOIN {_parquet(wh, 'dim_product')} p ON p.product_key = f.product_key
-JOIN {_parquet(wh, 'dim_seller')} s ON s.seller_key = f.seller_key
-JOIN {_parquet(wh, 'dim_payment')} pay ON pay.payment_key = f.payment_key
-JOIN {_parquet(wh, 'dim_order_status')} st ON st.status_key = f.status_key"""
-
-
-def delivery_mart_sql(wh: Warehouse) -> str:
-    wh.calendar()
-    return f"""
-SELECT /*+ BROADCAST(d) */
-       d.year, d.year_month, c.region AS customer_region, c.state AS customer_state,
-       s.state AS seller_state, p.weight_class, p.category_name_en AS product_category,
-       f.order_id, f.freight_value, f.delivery_days, f.delivery_delay_days,
-       CASE WHEN f.delivery_delay_days > 0 THEN 1 ELSE 0 END AS is_late, f.review_score
-FROM {_parquet(wh, FACT_TABLE)} f
-JOIN {_parquet(wh, 'dim_date')} d ON d.date_key = f.purchase_date_key
-JOIN {_parquet(wh, 'dim_customer')} c ON c.customer_key = f.customer_key
-JOIN {_parquet(wh, 'dim_seller')} s ON s.seller_key = f.seller_key
-JOIN {_parquet(wh, 'dim_product')} p ON p.product_key = f.product_key
-WHERE f.delivered_date_key <> -1"""
+    needed = {"d"} | {spec[c][0] for c in columns}
+    select = ",\n       ".join(f"{spec[c][1]} AS {c}" for c in columns)
+    joins = "\n".join(f"JOIN {_parquet(wh, table)} {alias} ON {on}"
+                      for alias, table, on in _JOINS if alias in needed)
+    return (f"SELECT /*+ BROADCAST(d) */ {select}\nFROM {_parquet(wh, FACT_TABLE)} f\n{joins}"
+            + (f"\nWHERE {where}" if where else ""))
+
+
+def sales_mart_sql(wh: Warehouse, columns: list[str] | None = None) -> str:
+    return _mart_sql(wh, _SALES, columns or SALES_MART_COLUMNS)
+
+
+def delivery_mart_sql(wh: Warehouse, columns: list[str] | None = None) -> str:
+    return _mart_sql(wh, _DELIVERY, columns or DELIVERY_MART_COLUMNS, "f.delivered_date_key <> -1")
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
@@ -75,15 +100,17 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(f"{MART_DATABASE}.{name}")
 
 
-def sales_view(wh: Warehouse) -> DataFrame:
+def sales_view(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
     """Every fact item with its purchase calendar, customer version, category,
-    seller, payment type and status (the sales mart, not published)."""
-    return wh.spark.sql(sales_mart_sql(wh))
+    seller, payment type and status (the sales mart, not published); only
+    the named columns, joining only the dimensions they come from."""
+    return wh.spark.sql(sales_mart_sql(wh, columns))
 
 
-def delivery_view(wh: Warehouse) -> DataFrame:
-    """Fact items with a delivery date, whatever their status (the delivery mart)."""
-    return wh.spark.sql(delivery_mart_sql(wh))
+def delivery_view(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
+    """Fact items with a delivery date, whatever their status (the delivery mart);
+    only the named columns, joining only the dimensions they come from."""
+    return wh.spark.sql(delivery_mart_sql(wh, columns))
 
 
 # -- jobs -------------------------------------------------------------------------------------

@@ -309,7 +309,8 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     data form a gap-free series (missing months are 0).  A linear model on
     the last three months and the calendar month, trained across categories,
     predicts the month after the latest one; forecasts are not negative."""
-    sales = sales_view(loaded_warehouse(spark, source_dir)).where(F.col("year_month").isNotNull())
+    sales = sales_view(loaded_warehouse(spark, source_dir), ["product_category", "year_month", "price"]) \
+        .where(F.col("year_month").isNotNull())
     monthly = (sales.groupBy("product_category", F.to_date(F.concat("year_month", F.lit("-01"))).alias("month"))
                .agg(F.sum("price").cast("double").alias("revenue")))
     last = monthly.agg(F.max("month")).first()[0]

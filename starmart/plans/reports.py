@@ -49,7 +49,7 @@ def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_categories(sales_view(loaded_warehouse(spark, source_dir)))
+    return top_categories(sales_view(loaded_warehouse(spark, source_dir), ["product_category", "price"]))
 
 
 TOP_CATEGORIES_BY_REVENUE_SQL = WAREHOUSE_SQL + """
@@ -62,8 +62,8 @@ ORDER BY revenue DESC, product_category LIMIT 10"""
 
 def revenue_rollup_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, items and orders subtotalled along year > quarter > month > day."""
-    sales = sales_view(loaded_warehouse(spark, source_dir))
     cols = ["year", "quarter_name", "year_month", "purchase_date"]
+    sales = sales_view(loaded_warehouse(spark, source_dir), cols + ["price", "is_first_item"])
     return (sales.rollup(*cols)
             .agg(_sum_money("price").alias("revenue"), F.count(F.lit(1)).alias("items"),
                  F.sum("is_first_item").cast("bigint").alias("orders"),
@@ -83,8 +83,8 @@ FROM sales_mart GROUP BY ROLLUP (year, quarter_name, year_month, purchase_date)"
 
 def revenue_rollup_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, items and orders subtotalled along region > state > city."""
-    sales = sales_view(loaded_warehouse(spark, source_dir))
     cols = ["customer_region", "customer_state", "customer_city"]
+    sales = sales_view(loaded_warehouse(spark, source_dir), cols + ["price", "is_first_item"])
     return (sales.rollup(*cols)
             .agg(_sum_money("price").alias("revenue"), F.count(F.lit(1)).alias("items"),
                  F.sum("is_first_item").cast("bigint").alias("orders"),
@@ -101,7 +101,8 @@ FROM sales_mart GROUP BY ROLLUP (customer_region, customer_state, customer_city)
 
 def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, items and orders by category and customer region."""
-    sales = sales_view(loaded_warehouse(spark, source_dir))
+    sales = sales_view(loaded_warehouse(spark, source_dir),
+                       ["year_month", "product_category", "customer_region", "price", "is_first_item"])
     return (sales.groupBy("year_month", "product_category", "customer_region")
             .agg(_sum_money("price").alias("revenue"), F.count(F.lit(1)).alias("items"),
                  F.sum("is_first_item").cast("bigint").alias("orders")))
@@ -114,7 +115,8 @@ FROM sales_mart GROUP BY year_month, product_category, customer_region"""
 
 def payment_mix_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders (first items) paid by each payment type within each region."""
-    sales = sales_view(loaded_warehouse(spark, source_dir))
+    sales = sales_view(loaded_warehouse(spark, source_dir),
+                       ["customer_region", "payment_type", "is_first_item"])
     counts = (sales.where(F.col("is_first_item") == 1)
               .groupBy("customer_region", "payment_type").agg(F.count(F.lit(1)).alias("orders")))
     # one row per (region, type): the window over this small result is cheap
@@ -130,7 +132,7 @@ FROM sales_mart WHERE is_first_item = 1 GROUP BY customer_region, payment_type""
 
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per category and month beside the same category's previous calendar month."""
-    sales = sales_view(loaded_warehouse(spark, source_dir))
+    sales = sales_view(loaded_warehouse(spark, source_dir), ["product_category", "year_month", "price"])
     monthly = (sales.where(F.col("year_month").isNotNull())
                .groupBy("product_category", "year_month").agg(_sum_money("price").alias("revenue")))
     prev = monthly.select(
@@ -156,7 +158,7 @@ FROM m a LEFT JOIN m b ON b.product_category = a.product_category
 # -- delivery mart reports ------------------------------------------------------------------------
 def delivery_by_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delivery days and late rate per customer region, weighted by item."""
-    d = delivery_view(loaded_warehouse(spark, source_dir))
+    d = delivery_view(loaded_warehouse(spark, source_dir), ["customer_region", "delivery_days", "is_late"])
     return d.groupBy("customer_region").agg(_avg("delivery_days").alias("avg_days"),
                                             _avg("is_late").alias("late_rate"))
 
@@ -169,7 +171,7 @@ FROM delivery_mart GROUP BY customer_region"""
 
 def lateness_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores of late and on-time delivered orders, one record per order."""
-    d = delivery_view(loaded_warehouse(spark, source_dir))
+    d = delivery_view(loaded_warehouse(spark, source_dir), ["order_id", "is_late", "review_score"])
     per_order = d.select("order_id", "is_late", "review_score").distinct()
     return per_order.groupBy("is_late").agg(
         F.count(F.lit(1)).alias("orders"), F.count("review_score").alias("reviewed_orders"),
@@ -184,7 +186,9 @@ FROM (SELECT DISTINCT order_id, is_late, review_score FROM delivery_mart) GROUP
 
 def delivery_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Speed, lateness and freight on each seller-state to customer-state lane."""
-    d = delivery_view(loaded_warehouse(spark, source_dir))
+    d = delivery_view(loaded_warehouse(spark, source_dir),
+                      ["seller_state", "customer_state", "order_id", "delivery_days", "is_late",
+                       "freight_value"])
     return d.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"),
         _avg("delivery_days").alias("avg_days"), _avg("is_late").alias("late_rate"),
@@ -203,7 +207,7 @@ def delivery_days_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
 
     Computed from the histogram of (state, days), never by sorting a
     state's items in one task."""
-    d = delivery_view(loaded_warehouse(spark, source_dir))
+    d = delivery_view(loaded_warehouse(spark, source_dir), ["customer_state", "delivery_days"])
     out = nearest_rank_percentiles(d, "delivery_days", ["customer_state"],
                                    {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return out.select("customer_state", "items", "p50", "p90", "p99",
@@ -228,7 +232,8 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
     ``percentile_approx`` keeps a Greenwald-Khanna summary per group and
     task; accuracy 10,000 bounds the rank error by 1/10,000 of the rows."""
-    d = delivery_view(loaded_warehouse(spark, source_dir)).where(F.col("delivery_days").isNotNull())
+    d = delivery_view(loaded_warehouse(spark, source_dir), ["customer_state", "delivery_days"]) \
+        .where(F.col("delivery_days").isNotNull())
     q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], 10000)
     return (d.groupBy("customer_state").agg(F.count(F.lit(1)).alias("items"), q.alias("_q"))
             .select("customer_state", "items", F.col("_q")[0].cast("int").alias("p50"),
