@@ -99,8 +99,8 @@ def insert_if_new(target: DataFrame | None, values: DataFrame, key_col: str,
     """Append values not yet in the dimension; never update or delete.
 
     ``seed_rows`` (such as the unknown member) start an empty dimension."""
-    # distinct values are few; materialise them so the source is scanned once
-    distinct = values.select(value_col).distinct().checkpoint(eager=True)
+    # key assignment materialises the new values once, so the source is scanned once
+    distinct = values.select(value_col).distinct()
     if target is None:
         target = seed_rows
     if target is None:
