@@ -18,6 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.geo import REGION_STATES
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.session import shared_dir
@@ -377,13 +378,7 @@ dim_product AS (
               WHEN p.product_weight_g < 5000 THEN 'Medium' ELSE 'Heavy' END AS weight_class
   FROM products p LEFT JOIN translation t ON t.cat = lower(rtrim(p.product_category_name))),
 region_of AS (
-  SELECT * FROM (VALUES
-    ('AC','North'),('AP','North'),('AM','North'),('PA','North'),('RO','North'),('RR','North'),
-    ('TO','North'),('AL','Northeast'),('BA','Northeast'),('CE','Northeast'),('MA','Northeast'),
-    ('PB','Northeast'),('PE','Northeast'),('PI','Northeast'),('RN','Northeast'),('SE','Northeast'),
-    ('DF','Central-West'),('GO','Central-West'),('MT','Central-West'),('MS','Central-West'),
-    ('ES','Southeast'),('MG','Southeast'),('RJ','Southeast'),('SP','Southeast'),
-    ('PR','South'),('RS','South'),('SC','South')) r(state, region)),
+  SELECT * FROM (VALUES {REGION_VALUES}) r(state, region)),
 dim_seller AS (
   SELECT row_number() OVER (ORDER BY s.seller_id) AS seller_key, s.seller_id,
          s.seller_zip_code_prefix AS zip_code_prefix, lower(trim(s.seller_city)) AS city,
@@ -486,7 +481,8 @@ delivery_mart AS (
   JOIN dim_seller s ON s.seller_key = f.seller_key
   JOIN dim_product p ON p.product_key = f.product_key
   WHERE f.delivered_date_key <> -1)
-"""
+""".replace("{REGION_VALUES}", ", ".join(
+    f"('{state}', '{region}')" for region, states in REGION_STATES.items() for state in states))
 
 FACT_ORDER_ITEM_LOAD_SQL = WAREHOUSE_SQL + "SELECT * FROM fact"
 FULL_WAREHOUSE_LOAD_SQL = WAREHOUSE_SQL + """
