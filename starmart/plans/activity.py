@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_diff, year_month
-from starmart.functions.text import normalize_text, upper_code
+from starmart.functions.text import normalize_text
 from starmart.operators.ordered import value_ranks
 from starmart.plans import facts
 from starmart.sources.tables import read_sources
@@ -318,9 +318,6 @@ SELECT CAST(purchase_date_key // 100 AS INTEGER) AS yyyymm, count(*) AS orders,
 FROM snap WHERE purchase_date_key <> -1 GROUP BY 1"""
 
 
-def state_upper(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", upper_code("customer_state").alias("customer_state"))
-
 
 def seller_handover_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each seller hands items to the carrier after the shipping limit.

@@ -13,7 +13,6 @@ the path, so the same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class _FileSystem:
