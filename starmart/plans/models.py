@@ -40,12 +40,13 @@ def held_out(id_col: str) -> F.Column:
 
 # -- features at purchase time ----------------------------------------------------------------
 def purchase_features(src: Sources) -> DataFrame:
-    """One row per order with what is known when it is placed.
+    """One row per order with what is known when it is placed (missing values
+    stay NULL here and are imputed by each model).
 
     Order timing and promise, basket size and value, weight and volume,
     customer and seller location (states and zip centroids) and their
     distance.  Items are de-duplicated and reduced per order before joining."""
-    orders = src["order_headers"].where(F.col("order_purchase_timestamp").isNotNull())
+    orders = src["order_headers"]
     centroids = zip_centroids(src["geolocation"]).select("zip_code_prefix", "latitude", "longitude")
     products = product_rows(src["products"], src["category_translation"]).select(
         "product_id", "weight_g", "volume_cm3")
@@ -158,7 +159,8 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted days from purchase to delivery (random-forest regression)."""
     feats = purchase_features(_sources(spark, source_dir)).where(
-        F.col("order_delivered_customer_date").isNotNull()
+        F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull())
     feats = _fill(feats, PURCHASE_NUMERIC).withColumn(
         "label", day_diff("order_delivered_customer_date", "order_purchase_timestamp").cast("double"))
@@ -219,7 +221,8 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = facts.latest_review(read_sources(spark, source_dir, ["reviews"])["reviews"]) \
         .where(F.col("review_score").between(1, 5)) \
         .select("order_id", F.col("review_score").cast("double").alias("label"))
-    feats = delivery_features(spark, source_dir).join(labels, "order_id")
+    # every labelled order is scored, also those that never reached the fact
+    feats = labels.join(delivery_features(spark, source_dir), "order_id", "left")
     feats = feats.fillna(-1.0, subset=["delivery_days", "delay_days"]).fillna(0.0, subset=REVIEW_NUMERIC)
     model = Pipeline(stages=_indexers(REVIEW_CATEGORICAL) + [
         _assembler(REVIEW_NUMERIC, REVIEW_CATEGORICAL),
