@@ -33,6 +33,8 @@ STORAGE_FORMAT = "3"
 DIMENSION_TABLES = ["dim_payment", "dim_order_status", "dim_product", "dim_seller",
                     "dim_customer"]
 FACT_TABLE = "fact_order_item"
+# Database whose views expose the committed warehouse tables to SQL.
+WAREHOUSE_DATABASE = "dw"
 FULFILLMENT_TABLE = "fact_order_fulfillment"
 LOADED_TABLES = DIMENSION_TABLES + [FACT_TABLE]
 
@@ -192,8 +194,23 @@ class Warehouse:
         self.load_dim_seller(sources, centroids)
         self.load_dim_customer(sources, centroids)
         self.load_fact(sources)
+        self.publish()
         return self.row_counts()
 
+    def publish(self, database: str = WAREHOUSE_DATABASE) -> list[str]:
+        """Expose every committed table as a view ``<database>.<table>`` over its
+        current version, so SQL users can query the warehouse by name.  Views
+        are replaced after each load, so they always name committed files."""
+        spark = self.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                  f"LOCATION '{shared_dir(spark)}/starmart/{database}.db'")
+        names = []
+        for table in sorted(self.store.versions()):
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS "
+                      f"SELECT * FROM parquet.`{self.store.path(table)}`")
+            names.append(f"{database}.{table}")
+        return names
+
     def row_counts(self) -> DataFrame:
         """Rows of each loaded table, counted in one job from the Parquet metadata."""
         counts = [self.store.read(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -250,6 +267,19 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
+def publish_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse of ``source_dir`` if needed and publish its tables as
+    views in the ``dw`` database; one row per view with its row count."""
+    wh = loaded_warehouse(spark, source_dir)
+    views = wh.publish()
+    counts = [spark.table(v).agg(F.lit(v).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
+              for v in views]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 # -- jobs: (spark, source folder) -> DataFrame ---------------------------------------------
 def full_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole load on the extract in ``source_dir``; one row per written table."""

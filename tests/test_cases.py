@@ -256,3 +256,14 @@ def test_month_refresh_touches_only_its_partition(spark, tmp_path):
     wh.refresh_fact_months(extract)
     assert {(f, os.path.getmtime(f)) for f in glob.glob(f"{folder}/yyyymm=201807/*.parquet")} == july
     assert rows(wh.fact(), "order_id", "price") == [("o1", money(10)), ("o2", money(21))]
+
+
+def test_published_views_answer_sql(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.full_load(_move_sources(spark, "views"))
+    got = spark.sql("""
+        SELECT d.year, count(*) AS items, sum(f.price) AS revenue
+        FROM dw.fact_order_item f JOIN dw.dim_date d ON d.date_key = f.purchase_date_key
+        GROUP BY d.year ORDER BY d.year""").collect()
+    assert [(r["year"], r["items"]) for r in got] == [(2017, 4), (2018, 1)]
+    assert spark.table("dw.dim_customer").count() == wh.table("dim_customer").count()
