@@ -28,6 +28,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def require_unique(df: DataFrame, keys: list[str], what: str) -> None:
+    """Raise DuplicateKeyError, with a few examples, if ``keys`` repeat in ``df``."""
     dup = duplicate_keys(df, keys).limit(5).collect()
     if dup:
         sample = ", ".join("|".join(str(r[k]) for k in keys) for r in dup)

@@ -19,10 +19,6 @@ def _rows_from_struct_list(df: DataFrame, structs: list[Column]) -> DataFrame:
     return df.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
-def row_count(df: DataFrame) -> Column:
-    return F.count(F.lit(1))
-
-
 def null_counts(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
     """(table_name, column_name, null_rows) for each listed column, zeros included."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -126,11 +122,3 @@ def length_violations(df: DataFrame, table_name: str, limits: dict[str, int],
                         F.col(f"_e{i}").alias("example"))
                for i, (c, rule, _) in enumerate(checks)]
     return _rows_from_struct_list(agg, structs).where(F.col("offending_rows") > 0)
-
-
-def unmatched_values(child: DataFrame, child_col: Column, parent_keys: DataFrame, check: str) -> DataFrame:
-    """(check, key_value, rows): child values with no matching parent key ``_k``."""
-    counts = (child.select(child_col.alias("_v"), F.col("_match").alias("_k"))
-              .groupBy("_v", "_k").agg(F.count(F.lit(1)).alias("rows")))
-    return (counts.join(parent_keys.select("_k").distinct(), "_k", "left_anti")
-            .select(F.lit(check).alias("check"), F.col("_v").alias("key_value"), "rows"))

@@ -39,6 +39,7 @@ SOURCE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
 
 
 def profile_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and surplus copies of each raw source table."""
     src = read_sources(spark, source_dir)
     return _union([q.exact_duplicates(src[t], t) for t in SOURCE_TABLES])
 
@@ -51,6 +52,7 @@ PROFILE_EXACT_DUPLICATES_SQL = "\nUNION ALL ".join(
 
 
 def profile_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts and the missing share for every column of the nine sources."""
     src = read_sources(spark, source_dir)
     return _union([q.missing_values(src[t], t) for t in SOURCE_TABLES])
 
@@ -90,6 +92,7 @@ KEY_PROFILES = [("reviews", "order_id"), ("reviews", "review_id"), ("payments",
 
 
 def profile_key_multiplicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the profiled keys repeat (reviews and payments per order, points per zip, ...)."""
     src = read_sources(spark, source_dir, sorted({t for t, _ in KEY_PROFILES}))
     return _union([q.key_multiplicity(src[t], c, f"{t}.{c}") for t, c in KEY_PROFILES])
 
@@ -241,6 +244,7 @@ def validation_metrics(wh: Warehouse) -> DataFrame:
 
 
 def warehouse_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reconciliation figures of the loaded warehouse, one row per metric."""
     return validation_metrics(loaded_warehouse(spark, source_dir))
 
 
@@ -289,6 +293,7 @@ def control_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def control_totals_vs_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item count, money, orders and first items of the sources beside the fact's, with the loss."""
     wh = loaded_warehouse(spark, source_dir)
     return control_totals(read_sources(spark, source_dir, ["order_items"])["order_items"], wh.fact())
 

@@ -140,6 +140,7 @@ SELLER_COLUMNS = ["seller_key", "seller_id", "zip_code_prefix", "city", "state",
 
 
 def seller_rows(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Cleansed seller attributes: trimmed lower-case city, upper-case state, region, zip centroid."""
     state = upper_code("seller_state")
     return (sellers.join(centroids.select("zip_code_prefix", "latitude", "longitude"),
                          F.col("seller_zip_code_prefix") == F.col("zip_code_prefix"), "left")
@@ -150,6 +151,7 @@ def seller_rows(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
 
 def build_dim_seller(sellers: DataFrame, centroids: DataFrame,
                      current: DataFrame | None) -> DataFrame:
+    """Upsert by seller id: matched sellers take every new value and keep their keys."""
     require_unique(sellers, ["seller_id"], "sellers")
     update = [c for c in SELLER_COLUMNS if c not in ("seller_key", "seller_id")]
     return merge_into(current, seller_rows(sellers, centroids), ["seller_id"], update,

@@ -36,6 +36,7 @@ ITEM_LOSS_REASONS = ["missing_order", "missing_customer", "missing_customer_vers
 
 
 def purchase_month(key: str | Column = "purchase_date_key") -> Column:
+    """yyyymm of a date key; the unknown date key -1 stays -1."""
     k = F.col(key) if isinstance(key, str) else key
     return F.when(k == UNKNOWN_DATE_KEY, F.lit(UNKNOWN_DATE_KEY)).otherwise(F.floor(k / 100).cast("int"))
 
@@ -71,6 +72,7 @@ def latest_review(reviews: DataFrame) -> DataFrame:
 def delivery_measure_columns(purchase: str = "order_purchase_timestamp",
                              delivered: str = "order_delivered_customer_date",
                              estimated: str = "order_estimated_delivery_date") -> list[Column]:
+    """delivery_days, delivery_delay_days and is_late from the order milestones."""
     days = day_diff(delivered, purchase)
     delay = day_diff(delivered, estimated)
     return [days.alias("delivery_days"), delay.alias("delivery_delay_days"),
@@ -200,4 +202,5 @@ def upsert_fulfillment(current: DataFrame | None, orders: DataFrame,
 
 
 def state_of(customers: DataFrame) -> DataFrame:
+    """customer_id with its upper-cased state."""
     return customers.select("customer_id", upper_code("customer_state").alias("customer_state"))

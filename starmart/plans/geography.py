@@ -40,6 +40,7 @@ def city_spelling_variants(geolocation: DataFrame) -> DataFrame:
 
 
 def city_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zips whose geolocation city is spelled several ways, before and after normalising."""
     return city_spelling_variants(_geo(spark, source_dir))
 
 
@@ -77,6 +78,7 @@ def outlying_points(geolocation: DataFrame) -> DataFrame:
 
 
 def geolocation_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points outside the country or far from their zip centroid."""
     return outlying_points(_geo(spark, source_dir))
 
 
@@ -158,4 +160,5 @@ def robust_centroids(geolocation: DataFrame, radius_km: float = ROBUST_RADIUS_KM
 
 
 def robust_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-zip centroids after repeatedly dropping points over 25 km from the centroid."""
     return robust_centroids(_geo(spark, source_dir))

@@ -298,26 +298,31 @@ def fact_order_item_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_payment_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add new normalised payment types to the payment dimension and return it."""
     sources = read_sources(spark, source_dir, ["payments"])
     return Warehouse.for_sources(spark, sources).load_dim_payment(sources)
 
 
 def dim_order_status_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add new normalised order statuses to the status dimension and return it."""
     sources = read_sources(spark, source_dir, ["order_headers"])
     return Warehouse.for_sources(spark, sources).load_dim_order_status(sources)
 
 
 def dim_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the product dimension (translated category, volume, weight class) and return it."""
     sources = read_sources(spark, source_dir, ["products", "category_translation"])
     return Warehouse.for_sources(spark, sources).load_dim_product(sources)
 
 
 def dim_seller_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the seller dimension (cleaned city and state, region, centroid) and return it."""
     sources = read_sources(spark, source_dir, ["sellers", "geolocation"])
     return Warehouse.for_sources(spark, sources).load_dim_seller(sources)
 
 
 def dim_customer_scd2_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the dated customer versions of the orders into the Type 2 dimension and return it."""
     sources = read_sources(spark, source_dir, ["customers", "order_headers", "geolocation"])
     return Warehouse.for_sources(spark, sources).load_dim_customer(sources)
 
@@ -328,14 +333,17 @@ def geo_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_payment_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's largest single payment row: type, installments and value."""
     return facts.primary_payment(read_sources(spark, source_dir, ["payments"])["payments"])
 
 
 def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's latest review: id and score."""
     return facts.latest_review(read_sources(spark, source_dir, ["reviews"])["reviews"])
 
 
 def delivery_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-order delivery days, days past the promise and late flag."""
     return facts.delivery_measures(read_sources(spark, source_dir, ["order_headers"])["order_headers"])
 
 

@@ -85,10 +85,12 @@ def _mart_sql(wh: Warehouse, spec: dict[str, tuple[str, str]], columns: list[str
 
 
 def sales_mart_sql(wh: Warehouse, columns: list[str] | None = None) -> str:
+    """SQL of the sales mart over the committed tables, for the given columns (all by default)."""
     return _mart_sql(wh, _SALES, columns or SALES_MART_COLUMNS)
 
 
 def delivery_mart_sql(wh: Warehouse, columns: list[str] | None = None) -> str:
+    """SQL of the delivery mart over the committed tables, for the given columns (all by default)."""
     return _mart_sql(wh, _DELIVERY, columns or DELIVERY_MART_COLUMNS, "f.delivered_date_key <> -1")
 
 

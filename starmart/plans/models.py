@@ -235,6 +235,7 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- review text sentiment -------------------------------------------------------------------
 def sentiment_rows(reviews: DataFrame) -> DataFrame:
+    """Distinct commented reviews scored other than 3, with their text and positive label."""
     msg = F.col("review_comment_message")
     return (reviews.where(msg.isNotNull() & ~is_whitespace_only(msg) & F.col("review_score").isNotNull()
                           & (F.col("review_score") != 3))

@@ -49,6 +49,7 @@ def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten categories with the highest item revenue in the sales mart."""
     return top_categories(sales_view(loaded_warehouse(spark, source_dir), ["product_category", "price"]))
 
 

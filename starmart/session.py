@@ -43,6 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended adaptive-execution settings on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

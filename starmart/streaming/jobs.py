@@ -108,6 +108,7 @@ def late_delivery_alerts(orders: DataFrame) -> DataFrame:
 
 def stream_late_delivery_alerts(spark: SparkSession, landing: str, target: str,
                                 checkpoint: str, partitions: int | None = None) -> DataFrame:
+    """Append one alert per late order of the landed headers; runs until caught up."""
     with state_partitions(spark, partitions):
         q = (late_delivery_alerts(read_landing(spark, landing, "order_headers"))
              .writeStream.format("parquet").option("path", target)
@@ -137,6 +138,7 @@ def low_score_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFram
 def stream_low_score_reviews(spark: SparkSession, landing: str, orders: DataFrame,
                              customers: DataFrame, target: str, checkpoint: str,
                              partitions: int | None = None) -> DataFrame:
+    """Append each landed review scored 1 or 2 once, with state and text flag."""
     with state_partitions(spark, partitions):
         q = (low_score_reviews(read_landing(spark, landing, "reviews"), orders, customers)
              .writeStream.format("parquet").option("path", target)
@@ -185,6 +187,7 @@ def upsert_fulfillment_batch(batch: DataFrame, out_dir: str) -> None:
 
 def stream_fulfillment_upsert(spark: SparkSession, landing: str, out_dir: str,
                               checkpoint: str) -> DataFrame:
+    """Upsert landed order headers into the lifecycle snapshot, batch by batch."""
     q = (read_landing(spark, landing, "order_headers").writeStream
          .foreachBatch(lambda df, _batch_id: upsert_fulfillment_batch(df, out_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -241,6 +244,7 @@ def add_sales_batch(batch: DataFrame, orders: DataFrame, out_dir: str) -> None:
 
 def stream_daily_sales(spark: SparkSession, landing: str, orders: DataFrame, out_dir: str,
                        checkpoint: str) -> DataFrame:
+    """Fold landed order items into daily totals per purchase date, repeats once."""
     q = (read_landing(spark, landing, "order_items").writeStream
          .foreachBatch(lambda df, _batch_id: add_sales_batch(df, orders, out_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
