@@ -11,8 +11,10 @@ input changes no row and no key.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import logging
+import pathlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,18 @@ from starmart.sources.tables import Sources, read_sources
 log = logging.getLogger(__name__)
 
 # Bump when the stored layout changes, so older warehouses are not reused.
-STORAGE_FORMAT = "3"
+STORAGE_FORMAT = "4"
+
+
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of this library's source: a warehouse is reused only by the same code."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
 
 DIMENSION_TABLES = ["dim_payment", "dim_order_status", "dim_product", "dim_seller",
                     "dim_customer"]
@@ -56,16 +69,17 @@ class Warehouse:
     def for_sources(cls, spark: SparkSession, sources: Sources, name: str = "") -> "Warehouse":
         """The warehouse kept for this extract under the shared folder.
 
-        The folder name is derived from the extract's origin and its file
-        listing, so a changed extract gets a fresh warehouse."""
+        The folder name is derived from the extract's origin and file listing
+        and from the library's code, so a changed extract or a new release
+        gets a fresh warehouse."""
         files = []
         for table in sorted(sources):
             try:
                 files.extend(sorted(sources[table].inputFiles()))
             except Exception:  # DataFrames not backed by files
                 files.append(table)
-        digest = hashlib.sha1("\n".join([STORAGE_FORMAT, sources.origin, name, *files])
-                              .encode()).hexdigest()[:16]
+        digest = hashlib.sha1("\n".join([STORAGE_FORMAT, code_fingerprint(), sources.origin, name,
+                                         *files]).encode()).hexdigest()[:16]
         return cls(spark, f"{shared_dir(spark)}/starmart/warehouse-{digest}")
 
     # -- reads ----------------------------------------------------------------------
