@@ -40,3 +40,14 @@ def test_reports_have_no_cartesian_products(spark):
                 reports.delivery_days_percentiles, reports.seller_customer_distance_freight):
         plan = _plan(job(spark, folder))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_reports_join_only_the_dimensions_they_use(spark):
+    wh = load.loaded_warehouse(spark, data_dir("sf0.01"))
+    top = _plan(reports.top_categories_by_revenue(spark, data_dir("sf0.01")))
+    assert "product_key" in top and "date_key" in top
+    for unused in ("customer_key", "seller_key", "payment_key", "status_key"):
+        assert unused not in top          # neither joined nor read from the fact
+    full = _plan(delivery_view(wh))
+    for used in ("customer_key", "seller_key", "product_key", "date_key"):
+        assert used in full
