@@ -9,10 +9,11 @@ landed and stops; a long-running trigger works the same way).
   micro-batch land exactly once.  Alerts de-duplicate on their key with
   Spark's state store, which then holds only the keys that alerted.
 * The lifecycle snapshot and the daily sales are maintained with
-  ``foreachBatch`` upserts into tables partitioned by purchase month: a
-  micro-batch rewrites only the months it touches, and applying the same
-  batch twice (after a restart) gives the same tables, so no unbounded
-  streaming state is needed to be exactly-once.
+  ``foreachBatch`` upserts into partitioned tables (the snapshot by a hash
+  bucket of the order id, the sales by purchase month): a micro-batch reads
+  and rewrites only the partitions it touches, and applying the same batch
+  twice (after a restart) gives the same tables, so no unbounded streaming
+  state is needed to be exactly-once.
 """
 
 from __future__ import annotations
@@ -65,11 +66,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _months(df: DataFrame, key: str) -> list[int]:
-    """Distinct month partitions a micro-batch touches (bounded by its date range)."""
-    return [r[0] for r in df.select(facts.purchase_month(key).alias("m")).distinct().collect()]
-
-
 def _partitioned(spark: SparkSession, path: str) -> DataFrame | None:
     """The month-partitioned table at ``path``, or None before its first write.
 
@@ -156,8 +152,21 @@ def _last_per_order(batch: DataFrame) -> DataFrame:
     return ordered.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_pos")
 
 
-def upsert_fulfillment_batch(batch: DataFrame, out_dir: str) -> None:
-    """Apply one micro-batch of order headers to the month-partitioned snapshot."""
+SNAPSHOT_BUCKETS = 64
+BUCKET = "order_bucket"
+
+
+def order_bucket(buckets: int) -> F.Column:
+    """Bucket of an order id: where its snapshot row lives, whatever it holds."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_fulfillment_batch(batch: DataFrame, out_dir: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
+    """Apply one micro-batch of order headers to the bucketed snapshot.
+
+    The snapshot is partitioned by a hash bucket of order_id, so an order's
+    row can only be in its own bucket: a batch reads and rewrites just the
+    buckets of its orders (partition pruning), never the whole snapshot."""
     spark = batch.sparkSession
     store = TableStore(spark, f"{out_dir}/dims")
     rows = _last_per_order(batch.where(F.col("order_id").isNotNull())).checkpoint(eager=True)
@@ -169,20 +178,15 @@ def upsert_fulfillment_batch(batch: DataFrame, out_dir: str) -> None:
     incoming = facts.fulfillment_rows(rows, status)
     path = f"{out_dir}/snapshot"
     current = _partitioned(spark, path)
-    if current is None:
-        merged = merge_into(None, incoming, ["order_id"], facts.FULFILLMENT_UPDATES,
-                            columns=facts.FULFILLMENT_COLUMNS)
-    else:
-        # months holding the batch's orders: existing rows where they are, new rows by purchase
-        existing = current.join(incoming.select("order_id"), "order_id", "left_semi") \
-            .select(F.col(MONTH).alias("m"))
-        months = sorted(set(_months(incoming, "purchase_date_key"))
-                        | {r[0] for r in existing.distinct().collect()})
-        target = current.where(F.col(MONTH).isin(months)).drop(MONTH)
-        merged = merge_into(target, incoming, ["order_id"], facts.FULFILLMENT_UPDATES,
-                            columns=facts.FULFILLMENT_COLUMNS)
-    merged = merged.withColumn(MONTH, facts.purchase_month()).checkpoint(eager=True)
-    _replace_months(merged, path)
+    target = None
+    if current is not None:
+        touched = [r[0] for r in rows.select(order_bucket(buckets)).distinct().collect()]
+        target = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = merge_into(target, incoming, ["order_id"], facts.FULFILLMENT_UPDATES,
+                        columns=facts.FULFILLMENT_COLUMNS)
+    merged = merged.withColumn(BUCKET, order_bucket(buckets)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
 
 
 def stream_fulfillment_upsert(spark: SparkSession, landing: str, out_dir: str,
