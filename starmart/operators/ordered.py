@@ -28,8 +28,10 @@ def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
 
     NULL values are left out."""
     groups = groups or []
+    # The histogram is read by the size check and the prefix sums: materialise it
+    # once (it is small next to its input) instead of re-running the input plan.
     counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
     order = F.col(value).desc() if descending else F.col(value).asc()
     if counts.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
         w = (Window.partitionBy(*groups) if groups else Window).orderBy(order) \

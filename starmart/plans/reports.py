@@ -392,7 +392,8 @@ def seller_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFr
     number of sellers below each, so no step sorts all sellers in one task.
     A tie group of m sellers at ascending positions a..a+m-1 contributes
     x * m * (2a + m - n - 2) to the Gini sum."""
-    rev = _seller_revenue(loaded_warehouse(spark, source_dir)).select("revenue")
+    # one row per seller, read by three aggregations: materialise once
+    rev = _seller_revenue(loaded_warehouse(spark, source_dir)).select("revenue").checkpoint(eager=True)
     asc = value_ranks(rev, "revenue")
     totals = asc.agg(F.sum("n").alias("sellers"),
                      F.sum(F.col("revenue") * F.col("n")).cast(MONEY).alias("total_revenue")).first()
@@ -486,7 +487,8 @@ def category_copurchase_pairs(spark: SparkSession, source_dir: str, min_orders:
     by its item count.  Categories held by fewer than ``min_orders`` orders
     cannot be in a qualifying pair and are dropped before pairing."""
     fp = _fact_with_product(loaded_warehouse(spark, source_dir))
-    oc = fp.select("order_id", "category_name_en").distinct()
+    # read four times below (order count, support, pairs): materialise once
+    oc = fp.select("order_id", "category_name_en").distinct().checkpoint(eager=True)
     total_orders = oc.select("order_id").distinct().count()
     support = oc.groupBy("category_name_en").agg(F.count(F.lit(1)).alias("orders_c"))
     frequent = support.where(F.col("orders_c") >= min_orders)
