@@ -221,17 +221,23 @@ def validation_metrics(wh: Warehouse) -> DataFrame:
         F.count_if(F.col("payment_key") == -1).alias("unknown_payment_rows"),
         F.count_if(F.col("purchase_date_key") == -1).alias("no_purchase_date_rows"),
         F.count_if(F.col("review_score").isNull()).alias("no_review_rows")).first()
-    grain = (f.groupBy("order_id", "order_item_id").count().where(F.col("count") > 1).count())
-    dc = wh.table("dim_customer")
-    scd2 = dc.groupBy("customer_unique_id").agg(F.sum("is_current").alias("c")) \
-        .where(F.col("c") != 1).count()
+    # the remaining counts as one job: one aggregate per table, unioned
+    counted = [
+        f.groupBy("order_id", "order_item_id").count().where(F.col("count") > 1)
+        .agg(F.lit("grain").alias("k"), F.count(F.lit(1)).alias("n")),
+        wh.table("dim_customer").groupBy("customer_unique_id").agg(F.sum("is_current").alias("c"))
+        .where(F.col("c") != 1).agg(F.lit("scd2").alias("k"), F.count(F.lit(1)).alias("n")),
+        *[wh.table(t).agg(F.lit(t).alias("k"), F.count(F.lit(1)).alias("n"))
+          for t in ("dim_product", "dim_seller", "dim_customer", "dim_payment", "dim_order_status")]]
+    n = dict(_union(counted).collect())
+    grain, scd2 = n["grain"], n["scd2"]
     metrics = [
         ("fact_rows", fact["fact_rows"]),
-        ("dim_product_rows", wh.table("dim_product").count()),
-        ("dim_seller_rows", wh.table("dim_seller").count()),
-        ("dim_customer_versions", dc.count()),
-        ("payment_types", wh.table("dim_payment").count() - 1),
-        ("order_statuses", wh.table("dim_order_status").count() - 1),
+        ("dim_product_rows", n["dim_product"]),
+        ("dim_seller_rows", n["dim_seller"]),
+        ("dim_customer_versions", n["dim_customer"]),
+        ("payment_types", n["dim_payment"] - 1),
+        ("order_statuses", n["dim_order_status"] - 1),
         ("total_price", fact["total_price"]), ("total_freight", fact["total_freight"]),
         ("first_items", fact["first_items"]), ("distinct_orders", fact["distinct_orders"]),
         ("avg_delivery_days", fact["avg_delivery_days"]), ("delivered_items", fact["delivered_items"]),
