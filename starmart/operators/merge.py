@@ -102,11 +102,13 @@ def insert_if_new(target: DataFrame | None, values: DataFrame, key_col: str,
     ``seed_rows`` (such as the unknown member) start an empty dimension."""
     # key assignment materialises the new values once, so the source is scanned once
     distinct = values.select(value_col).distinct()
+    # A new dimension starts numbering at 1 (seed rows such as the unknown
+    # member carry keys below 1), so no job is needed to find its largest key.
+    start = 0 if target is None else max_key(target, key_col)
     if target is None:
         target = seed_rows
     if target is None:
         return assign_surrogate_keys(distinct, key_col, [value_col]).select(key_col, value_col)
     fresh = distinct.join(target.select(value_col), value_col, "left_anti")
-    keyed = assign_surrogate_keys(fresh, key_col, [value_col],
-                                  start_after=max_key(target, key_col))
+    keyed = assign_surrogate_keys(fresh, key_col, [value_col], start_after=start)
     return target.select(key_col, value_col).unionByName(keyed.select(key_col, value_col))
