@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every node starts with its own label and repeatedly
-takes the smallest label among itself and its neighbours, until a round
-changes nothing.  Each round is a join of edges with labels and a partially
-aggregated ``min`` per node, so a hub node with millions of edges is reduced
-inside each task.  Labels are checkpointed every round to keep the plan
-small, and a round count bound guards against runaway loops.
+Alternating star steps: a large-star step links every larger neighbour of a
+node to the smallest one, a small-star step does the same for the smaller
+neighbours.  Both keep the components, and their number grows with the
+logarithm of a component's size, not with its longest chain.  The steps go on
+until the edges no longer change, so every component is complete.  Edges are
+checkpointed after each pair of steps to keep the plan small.
 """
 
 from __future__ import annotations
@@ -14,28 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return (both.where(F.col("b") > F.col("a")).join(least, "a")
+            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(least, "a").where(F.col("b") > F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(least.select("a", F.col("low").alias("b"))).distinct()
+
+
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) of every node with an edge to a smaller one; roots themselves are left out."""
+    stars = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = state
+        stars = _small_star(_large_star(stars)).checkpoint()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component, component_size); component is the smallest node id of
     the node's connected component.  Only nodes with an edge appear."""
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct() \
-        .checkpoint(eager=True)
-    labels = (both.groupBy(F.col("a").alias("node"))
-              .agg(F.least(F.first("a"), F.min("b")).alias("label"))
-              .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"),
-                                              "component_size")
+    nodes = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.explode(F.array(src, dst)).alias("node")).distinct()
+    labels = nodes.join(component_roots(edges, src, dst), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
