@@ -30,7 +30,7 @@ RUN = 20
 #: large corpus fills it, more segments travel than need to; the result is the same.
 MAP_BITS = 27
 #: Segment bytes that are sorted at once, and text bytes gathered before they are handed on.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 GATHERED_BYTES = 24 << 20
 LAST = np.iinfo(np.int64).max
 
@@ -104,12 +104,26 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Numbers from 1 that sort like the tuples of the columns."""
-    names = columns[0]
-    for column in columns[1:]:
-        names = np.unique((names.astype(np.int64) << 31) | column, return_inverse=True)[1]
-    return names + 1
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Numbers from 1 that sort like the keys."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), np.int64)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    names = np.empty(len(keys), np.int64)
+    names[order] = np.cumsum(new)
+    return names
+
+
+def _joined(*columns: np.ndarray) -> np.ndarray:
+    """Keys that sort like the tuples of the columns; wide columns are numbered first to fit 63 bits."""
+    bits = [int(c.max()).bit_length() if len(c) else 0 for c in columns]
+    keys = columns[0]
+    for i, column in enumerate(columns[1:], 1):
+        if sum(bits[:i + 1]) > 63:
+            keys = _numbered(keys)
+            bits[:i] = [len(keys).bit_length()] + [0] * (i - 1)
+        keys = (keys << bits[i]) | column
+    return keys
 
 
 def suffix_ranks(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -118,30 +132,32 @@ def suffix_ranks(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     if size < 3:
         order = sorted(range(size), key=lambda i: tuple(text[i:]))
         return np.argsort(order)
-    s = np.concatenate([text, np.zeros(3, text.dtype)]).astype(np.int64)
+    s = np.concatenate([text, np.zeros(5, text.dtype)]).astype(np.int64)
     one, two, rest = np.arange(1, size + 1, 3), np.arange(2, size + 1, 3), np.arange(0, size, 3)
     sample = np.concatenate([one, two])
-    names = _names(s[sample], s[sample + 1], s[np.minimum(sample + 2, size + 2)])
+    names = _numbered(_joined(s[sample], s[sample + 1], s[sample + 2]))
     if length > 3 and names.max() < len(names):
         names = suffix_ranks(np.concatenate([names[:len(one)], [0], names[len(one):]]), -(-length // 3))
-        names = np.delete(names, len(one)) + 1
-    order = np.argsort(names, kind="stable")
-    rank = np.zeros(size + 4, np.int64)
+        names = np.delete(names, len(one))
+    order = np.argsort(names)
+    rank = np.zeros(size + 5, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
 
-    by_one = lambda i: (s[i] << 32) | rank[i + 1]
-    pair = np.zeros(size + 3, np.int64)
-    pair[:size + 1] = _names(s[:size + 1], s[1:size + 2])
-    by_two = lambda i: (pair[i] << 32) | rank[i + 2]
-    rest = rest[np.argsort(by_one(rest), kind="stable")]
-    sorted_sample = sample[order]
-    ones, twos = sorted_sample[sorted_sample % 3 == 1], sorted_sample[sorted_sample % 3 == 2]
-    before = np.searchsorted(by_one(ones), by_one(rest)) + np.searchsorted(by_two(twos), by_two(rest))
-    before = np.maximum.accumulate(before) if len(before) else before
-    merged = np.insert(sorted_sample, before, rest)
-    merged = merged[merged < size]
+    # A remaining suffix compares with a sampled one by the items up to the next position that has a rank.
+    merged = sample[order]
+    ones, twos = merged[merged % 3 == 1], merged[merged % 3 == 2]
+    by_one = _joined(s[:size + 2], rank[1:size + 3])
+    by_two = _joined(s[:size + 2], s[1:size + 3], rank[2:size + 4])
+    rest = rest[np.argsort(by_one[rest])]
+    before = np.searchsorted(by_one[ones], by_one[rest]) + np.searchsorted(by_two[twos], by_two[rest])
+    place = np.maximum.accumulate(before) + np.arange(len(rest))
+    everything = np.empty(len(merged) + len(rest), np.int64)
+    taken = np.zeros(len(everything), bool)
+    taken[place] = True
+    everything[place], everything[~taken] = rest, merged
+    everything = everything[everything < size]
     out = np.empty(size, np.int64)
-    out[merged] = np.arange(size)
+    out[everything] = np.arange(size)
     return out
 
 
