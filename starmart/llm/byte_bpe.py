@@ -159,7 +159,7 @@ def encode_documents(documents: DataFrame, path: str, keep: bool = False) -> Dat
                 hashes.append(hashlib.sha256(joined.encode()).hexdigest())
                 decoded_hashes.append(hashlib.sha256(data).hexdigest())
                 if keep:
-                    ids.append([int(i) for i in joined.split(",")] if joined else [])
+                    ids.append(np.fromstring(joined, np.int32, sep=","))
                     decoded.append(data.decode())
             columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
                        "ids_sha256": pa.array(hashes), "decoded_sha256": pa.array(decoded_hashes)}

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.llm.batches import WHITE_SPACE, TextBatch, mix, run_hashes, text_slices
 from starmart.session import shared_dir
@@ -82,9 +82,9 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def with_statistics(documents: DataFrame) -> DataFrame:
-    """``documents`` without its text, with the counts of :func:`text_statistics`."""
-    kept = [c for c in documents.columns if c != "text"]
+def with_statistics(documents: DataFrame, with_text: bool = False) -> DataFrame:
+    """``documents`` with the counts of :func:`text_statistics`, and without its text unless asked for."""
+    kept = [c for c in documents.columns if with_text or c != "text"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -93,7 +93,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
                 [*(batch.column(c) for c in kept), *(pa.array(v.astype(np.int64)) for v in counts.values())],
                 [*kept, *counts])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in kept)
     return documents.mapInArrow(measure, f"{fields}, {_STATISTICS}")
 
 
@@ -127,7 +127,7 @@ def _estimates(groups: DataFrame) -> DataFrame:
     return groups.mapInArrow(solve, "g_lang string, g_source string, centre array<double>, inverse array<double>")
 
 
-def _distance() -> F.Column:
+def _distance() -> Column:
     """Squared Mahalanobis distance of the row's features from its group's centre."""
     size = len(FEATURES)
     delta = [F.col(f"f{i}") - F.col("centre")[i] for i in range(size)]
@@ -135,31 +135,41 @@ def _distance() -> F.Column:
     return sum(terms[1:], terms[0])
 
 
-def outlier_distances(statistics: DataFrame) -> DataFrame:
-    """Add ``distance``: the squared robust distance from the (lang, source) group.
+def _with_features(statistics: DataFrame) -> DataFrame:
+    return statistics.select("*", *(f.alias(f"f{i}") for i, f in enumerate(_features())))
 
-    NULL languages and sources form groups of their own.  Groups below
-    ``MIN_GROUP`` documents get NULL.
+
+def _same_group(lang: str, source: str) -> Column:
+    return F.col("lang").eqNullSafe(F.col(lang)) & F.col("source").eqNullSafe(F.col(source))
+
+
+def estimate_groups(statistics: DataFrame) -> DataFrame:
+    """Robust centre and inverse scatter of each (lang, source) group with ``MIN_GROUP`` usable documents.
+
+    NULL languages and sources form groups of their own.
     """
     shared_dir(statistics.sparkSession)
     size = len(FEATURES)
-    rows = statistics.select("*", *(f.alias(f"f{i}") for i, f in enumerate(_features()))).checkpoint()
+    usable = _with_features(statistics).where(f"n_words >= {MIN_WORDS}").checkpoint()
     keys = [F.col("lang").alias("g_lang"), F.col("source").alias("g_source")]
     sums = [F.count("*").alias("n"), *(F.sum(f"f{i}").alias(f"s{i}") for i in range(size)),
             *(F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"p{i}{j}") for i in range(size) for j in range(i, size))]
-    same_group = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
-
-    usable = rows.where(f"n_words >= {MIN_WORDS}")
     estimate = _estimates(usable.groupBy(*keys).agg(*sums).where(f"n >= {MIN_GROUP}")).checkpoint()
     for _ in range(STEPS):
-        scored = usable.join(estimate, same_group).withColumn("distance", _distance())
+        scored = usable.join(estimate, _same_group("g_lang", "g_source")).withColumn("distance", _distance())
         middle = scored.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source")).agg(
             F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-        central = scored.join(middle, F.col("lang").eqNullSafe(F.col("m_lang"))
-                              & F.col("source").eqNullSafe(F.col("m_source"))).where("distance <= middle")
+        central = scored.join(middle, _same_group("m_lang", "m_source")).where("distance <= middle")
         estimate = _estimates(central.groupBy(*keys).agg(*sums)).checkpoint()
-    return (rows.join(estimate, same_group, "left").withColumn("distance", _distance())
-            .drop("g_lang", "g_source", "centre", "inverse", *(f"f{i}" for i in range(size))))
+    return estimate
+
+
+def _judged(statistics: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``distance`` (NULL in small groups), ``base_failed`` and ``kept``."""
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    return (_with_features(statistics).join(groups, _same_group("g_lang", "g_source"), "left")
+            .withColumn("distance", _distance()).withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -170,12 +180,21 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     and no outlier of its group.  A NULL or empty text has no words and
     fails; repeated rows are judged alike; an empty table gives no rows.
     """
-    judged = outlier_distances(with_statistics(documents.select("doc_id", "text", "lang", "source")))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"), "distance")
+    shared_dir(documents.sparkSession)
+    statistics = with_statistics(documents.select("doc_id", "text", "lang", "source")).checkpoint()
+    return _judged(statistics, estimate_groups(statistics)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The rows of (doc_id, text, lang, source) that :func:`judge_quality` keeps.
+
+    The texts are read twice, so that they need not be shuffled to meet their verdicts.
+    """
+    columns = ["doc_id", "text", "lang", "source"]
+    documents = documents.select(*columns)
+    groups = estimate_groups(with_statistics(documents))
+    return _judged(with_statistics(documents, with_text=True), groups).where("kept").select(*columns)
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

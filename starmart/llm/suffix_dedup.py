@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starmart.llm.batches import TextBatch, mix, text_slices
 from starmart.session import shared_dir
@@ -284,14 +285,16 @@ def _cut(documents: pa.Table, found: pa.Table) -> pa.Table:
         kept.append(text[at:])
         kept = b"".join(kept)
         rows.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-    names = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
-    return pa.table({"doc_id": documents.column("doc_id"), **dict(zip(names, map(list, zip(*rows))))})
+    kept = documents.drop_columns(["text", "uid", "bucket"])
+    for name, values in zip(("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"), zip(*rows)):
+        kept = kept.append_column(name, pa.array(values))
+    return kept
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
     """Each row of (doc_id, text) without the strings of 50 bytes that a smaller doc_id has too.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
+    Returns doc_id, the columns named in ``others``, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and the ``kept`` bytes, which may end inside a character.  A
     NULL text is empty.  Rows with equal ids do not remove each other's text,
     and a NULL id counts as larger than all others.
@@ -304,19 +307,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     flags = _repeated_hashes(documents, parts)
     spans = (_carry(rows.select("uid", "owner", "text"), flags, parts).groupBy("part")
              .applyInArrow(lambda table: _covered(table, parts), "bucket long, spans binary"))
-    texts = rows.select("doc_id", "text", "uid", F.pmod("uid", F.lit(parts)).alias("bucket"))
+    texts = documents.select("doc_id", *others, "text", F.xxhash64("doc_id", "text").alias("uid")).select(
+        "*", F.pmod("uid", F.lit(parts)).alias("bucket"))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows:
             return result.empty_table()
         return _cut(left, right).cast(result)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    result = pa.schema([("doc_id", to_arrow_type(documents.schema["doc_id"].dataType)), ("n_bytes", pa.int64()),
-                        ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kinds = [(c, documents.schema[c].dataType) for c in ("doc_id", *others)]
+    result = pa.schema([*((c, to_arrow_type(kind)) for c, kind in kinds), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
+                        ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
+    fields = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in kinds)
     return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        cut, f"{fields}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
