@@ -5,8 +5,10 @@ cell keeps the XOR of its shingle hashes.  A shingle that only one of two
 documents has changes one cell, so the number of differing cells never
 exceeds the number of differing shingles.  Sketches of one size band have more
 cells than similar documents can differ in: similar documents agree in some
-cell, and joining on single cells finds them.  Candidates are verified on
-their whole shingle sets.
+cell, and joining on single cells finds them.  A second sketch of single parity
+bits rules out most candidates, again because its Hamming distance never
+exceeds the number of differing shingles; the rest are verified on their whole
+shingle sets.
 
 Cells that many documents share are not expanded into pairs.  Their members
 are compared with one of them, which joins groups of copies; only members
@@ -35,6 +37,8 @@ RARE = 6
 #: Text bytes whose cells a task gathers before it hands them on.
 GATHERED_BYTES = 32 << 20
 FLAG_BITS = 22
+#: Bits of the sketch that rules out candidates before their sets are read.
+SKETCH_BITS = 1024
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -84,17 +88,23 @@ def sketch_cells(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Of each bit's shingles, whether their number is odd."""
+    places = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+
+
 def document_nodes(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node) of every row of (doc_id, text)."""
+    """(doc_id, n_shingles, node, sketch) of every row of (doc_id, text)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sets = [(len(s), _node(s)) for s in shingle_sets(batch.column("text"))]
-            size, node = np.array(sets, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size), pa.array(node)],
-                                             ["doc_id", "n_shingles", "node"])
+            size, node, sketch = zip(*((len(s), int(_node(s)), parity_bits(s)) for s in shingle_sets(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch)],
+                ["doc_id", "n_shingles", "node", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long")
+    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long, sketch binary")
 
 
 def _cells(documents: DataFrame, parts: int) -> DataFrame:
@@ -191,6 +201,21 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(keep, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and parity bits allow a similarity of 80 %."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("s", "t")]
+            sizes = [batch.column(c).to_numpy() for c in ("m", "n")]
+            distance = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
+            fits = (9 * distance <= sizes[0] + sizes[1]) & (5 * np.minimum(*sizes) >= 4 * np.maximum(*sizes))
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    left = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("m"), F.col("sketch").alias("s"))
+    right = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("sketch").alias("t"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "m", "n", "s", "t").mapInArrow(near, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share at least 80 % of their union."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,9 +257,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     nodes = document_nodes(documents).checkpoint()
     matched = (_cells(documents, parts).groupBy("part").applyInArrow(_match_cells, "common boolean, a long, b long")
                .checkpoint())
-    pairs = matched.where("not common").select("a", "b").distinct().checkpoint()
-    sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("node"))).checkpoint()
+    sketches = nodes.dropDuplicates(["node"])
+    pairs = _plausible(matched.where("not common").select("a", "b").distinct(), sketches).checkpoint()
 
+    sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("node"))).checkpoint()
     # One pair for each node first: most others then lie within a component and need no check.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(nearest, sets).checkpoint()
@@ -257,10 +283,12 @@ def link_documents(documents: DataFrame) -> DataFrame:
     left_over = (rooted.withColumnRenamed("node", "a").join(other, "cell")
                  .where("a < b and root <> b_root and n_shingles * 5 >= m * 4 and m * 5 >= n_shingles * 4")
                  .select("a", "b").distinct())
-    links = links.unionByName(_verified(left_over, sets))
+    left_over = _plausible(left_over, sketches).checkpoint()
+    more = _sets_of(documents, left_over.select(F.explode(F.array("a", "b")).alias("node")))
+    links = links.unionByName(_verified(left_over, more))
 
     roots = component_roots(links, "a", "b")
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).checkpoint()
+    grouped = nodes.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).checkpoint()
     names = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "root", "left").select(
         "doc_id", "n_shingles",
