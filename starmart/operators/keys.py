@@ -9,10 +9,6 @@ is bounded by the partition count) turns positions into global offsets.  The
 numbered rows are materialised first, because range bounds are sampled and a
 recomputation could draw different ones.  The result equals
 ``row_number() over (order by <business key>)`` plus the current maximum key.
-
-Batches of new rows up to ``SINGLE_TASK_ROWS`` (a few dimension values,
-the new products of a day) are numbered by that window directly in one
-task, which gives the same keys without the extra jobs.
 """
 
 from __future__ import annotations
@@ -22,8 +18,6 @@ from pyspark.sql import functions as F
 
 from starmart.session import shared_dir
 
-# Largest batch of new rows numbered in a single task.
-SINGLE_TASK_ROWS = 1_000_000
 _ROW_ID = "_sk_row_id"
 _PART = "_sk_part"
 _OFFSET = "_sk_offset"
@@ -45,13 +39,6 @@ def assign_surrogate_keys(df: DataFrame, key_col: str, order_cols: list[str | Co
     is deterministic.  Keys are ``bigint``."""
     spark = df.sparkSession
     shared_dir(spark)  # make sure a reliable checkpoint folder is set
-    # Materialise the new rows once: the size check and the numbering both read them.
-    df = df.checkpoint(eager=True)
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        # Bounded by the check above, so one task may number them all.
-        ordered = Window.orderBy(*order_cols)
-        return df.withColumn(key_col, (F.lit(start_after) + F.row_number().over(ordered))
-                             .cast("bigint"))
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(partitions, *order_cols)

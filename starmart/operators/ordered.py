@@ -4,9 +4,8 @@
 multiplicities and gives each value the number of rows strictly before it
 in sort order.  The reduction is a partially aggregated ``groupBy``, so a
 value held by a third of all rows costs one row.  Prefix sums over the
-distinct values are computed in one task when there are few of them (a
-histogram of days or counts), and otherwise by range partitioning with
-per-partition offsets, like surrogate keys.  From these, exact competition
+distinct values come from range partitioning with per-partition offsets,
+like surrogate keys.  From these, exact competition
 ranks, nearest-rank percentiles, top-share sums and Gini coefficients follow
 without sorting all rows together.
 """
@@ -18,7 +17,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import SINGLE_TASK_ROWS
 
 
 def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
@@ -28,15 +26,7 @@ def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
 
     NULL values are left out."""
     groups = groups or []
-    # The histogram is read by the size check and the prefix sums: materialise it
-    # once (it is small next to its input) instead of re-running the input plan.
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-              .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    if counts.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        w = (Window.partitionBy(*groups) if groups else Window).orderBy(order) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        return counts.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
     return _distributed_prefix(counts, groups, value, descending)
 
 

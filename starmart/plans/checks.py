@@ -17,7 +17,7 @@ from starmart.functions.dates import date_key
 from starmart.functions.text import is_blank, rtrim_lower
 from starmart.operators import quality as q
 from starmart.plans import dimensions as dims
-from starmart.plans.load import WAREHOUSE_SQL, Warehouse, loaded_warehouse
+from starmart.plans.load import Warehouse, loaded_warehouse
 from starmart.schemas import (FIXED_LENGTH_COLUMNS, LENGTH_LIMITS, PRIMARY_KEYS,
                               REQUIRED_COLUMNS, SOURCE_TABLES)
 from starmart.sources.tables import read_sources
@@ -254,28 +254,6 @@ def warehouse_validation_report(spark: SparkSession, source_dir: str) -> DataFra
     return validation_metrics(loaded_warehouse(spark, source_dir))
 
 
-WAREHOUSE_VALIDATION_REPORT_SQL = WAREHOUSE_SQL + """
-SELECT 'fact_rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM fact
-UNION ALL SELECT 'dim_product_rows', count(*) FROM dim_product
-UNION ALL SELECT 'dim_seller_rows', count(*) FROM dim_seller
-UNION ALL SELECT 'dim_customer_versions', count(*) FROM dim_customer
-UNION ALL SELECT 'payment_types', count(*) - 1 FROM dim_payment
-UNION ALL SELECT 'order_statuses', count(*) - 1 FROM dim_order_status
-UNION ALL SELECT 'total_price', sum(price) FROM fact
-UNION ALL SELECT 'total_freight', sum(freight_value) FROM fact
-UNION ALL SELECT 'first_items', sum(is_first_item) FROM fact
-UNION ALL SELECT 'distinct_orders', count(DISTINCT order_id) FROM fact
-UNION ALL SELECT 'avg_delivery_days', avg(CAST(delivery_days AS DOUBLE)) FROM fact
-UNION ALL SELECT 'delivered_items', count(delivery_days) FROM fact
-UNION ALL SELECT 'unknown_payment_rows', count(*) FILTER (WHERE payment_key = -1) FROM fact
-UNION ALL SELECT 'no_purchase_date_rows', count(*) FILTER (WHERE purchase_date_key = -1) FROM fact
-UNION ALL SELECT 'no_review_rows', count(*) FILTER (WHERE review_score IS NULL) FROM fact
-UNION ALL SELECT 'grain_violations', count(*) FROM (
-    SELECT order_id, order_item_id FROM fact GROUP BY 1, 2 HAVING count(*) > 1)
-UNION ALL SELECT 'scd2_violations', count(*) FROM (
-    SELECT customer_unique_id FROM dim_customer GROUP BY 1 HAVING sum(is_current) <> 1)"""
-
-
 def control_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
     """Item count, money, orders and first items of the distinct source items
     beside the same figures of the fact, and their difference."""
@@ -304,21 +282,6 @@ def control_totals_vs_staging(spark: SparkSession, source_dir: str) -> DataFrame
     return control_totals(read_sources(spark, source_dir, ["order_items"])["order_items"], wh.fact())
 
 
-CONTROL_TOTALS_VS_STAGING_SQL = WAREHOUSE_SQL + """,
-src AS (SELECT count(*) AS item_rows, sum(price) AS total_price, sum(freight_value) AS total_freight,
-               count(DISTINCT order_id) AS orders, count(*) FILTER (WHERE order_item_id = 1) AS first_items
-        FROM (SELECT DISTINCT * FROM order_items)),
-fx AS (SELECT count(*) AS item_rows, sum(price) AS total_price, sum(freight_value) AS total_freight,
-              count(DISTINCT order_id) AS orders, sum(is_first_item) AS first_items FROM fact),
-m AS (
-  SELECT 'item_rows' AS measure, CAST(src.item_rows AS DECIMAL(38,2)) AS s, CAST(fx.item_rows AS DECIMAL(38,2)) AS f FROM src, fx
-  UNION ALL SELECT 'total_price', CAST(src.total_price AS DECIMAL(38,2)), CAST(fx.total_price AS DECIMAL(38,2)) FROM src, fx
-  UNION ALL SELECT 'total_freight', CAST(src.total_freight AS DECIMAL(38,2)), CAST(fx.total_freight AS DECIMAL(38,2)) FROM src, fx
-  UNION ALL SELECT 'orders', CAST(src.orders AS DECIMAL(38,2)), CAST(fx.orders AS DECIMAL(38,2)) FROM src, fx
-  UNION ALL SELECT 'first_items', CAST(src.first_items AS DECIMAL(38,2)), CAST(fx.first_items AS DECIMAL(38,2)) FROM src, fx)
-SELECT measure, s AS source_value, f AS fact_value, CAST(s - f AS DECIMAL(38,2)) AS difference FROM m"""
-
-
 def current_version_violations(dim_customer: DataFrame) -> DataFrame:
     """People without exactly one current version: (customer_unique_id, current_versions)."""
     return (dim_customer.groupBy("customer_unique_id")

@@ -106,49 +106,20 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 # -- late delivery --------------------------------------------------------------------------
-WEEK_PRIOR_ORDERS = 20.0
-
-
-def week_late_rate(feats: DataFrame, train: F.Column) -> DataFrame:
-    """Add ``week_late_rate``: the late share of training orders bought in the
-    same and the two neighbouring purchase weeks, smoothed toward the overall
-    share, leaving the order's own label out.  Congested periods show up as
-    runs of late weeks, which this captures for orders of any split.
-
-    Weeks are few (one row each), so the rolling window over them is cheap."""
-    week = F.floor(F.col("day_index") / 7).cast("int")
-    rows = feats.withColumn("_week", week).withColumn("_train", train)
-    weekly = (rows.where("_train").groupBy("_week")
-              .agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n")))
-    overall = weekly.agg(F.sum("_pos") / F.sum("_n")).first()[0] or 0.0
-    around = Window.orderBy("_week").rangeBetween(-1, 1)
-    smooth = weekly.select("_week", F.sum("_pos").over(around).alias("_pos3"),
-                           F.sum("_n").over(around).alias("_n3"))
-    own_pos = F.when(F.col("_train"), F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(F.col("_train"), F.lit(1.0)).otherwise(F.lit(0.0))
-    rate = ((F.coalesce("_pos3", F.lit(0.0)) - own_pos + F.lit(WEEK_PRIOR_ORDERS * overall))
-            / (F.coalesce("_n3", F.lit(0.0)) - own_n + F.lit(WEEK_PRIOR_ORDERS)))
-    return rows.join(smooth, "_week", "left").withColumn("week_late_rate", rate) \
-        .drop("_week", "_train", "_pos3", "_n3")
-
-
-# A compact feature set: the congestion signal of the purchase week, the
-# promise, and where the goods travel from and how far.
-LATE_NUMERIC = ["week_late_rate", "promised_days", "distance_km", "s_lat", "s_lng"]
-
-
 def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Probability, at purchase, that an order arrives after its promised date."""
+    """Probability, at purchase, that an order arrives after its promised date.
+
+    Features are what is known at purchase; no order's delivery is among them."""
     feats = purchase_features(_sources(spark, source_dir)).where(
         F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull())
     feats = _fill(feats, PURCHASE_NUMERIC).withColumn(
         "label", (day_diff("order_delivered_customer_date", "order_estimated_delivery_date") > 0)
         .cast("double"))
-    feats = week_late_rate(feats, ~held_out("order_id")).checkpoint(eager=True)
+    feats = feats.checkpoint(eager=True)
     model = Pipeline(stages=_indexers(STATE_COLUMNS) + [
-        _assembler(LATE_NUMERIC, STATE_COLUMNS),
-        RandomForestClassifier(numTrees=100, maxDepth=4, minInstancesPerNode=20, maxBins=64,
+        _assembler(PURCHASE_NUMERIC, STATE_COLUMNS),
+        RandomForestClassifier(numTrees=100, maxDepth=8, minInstancesPerNode=20, maxBins=64,
                                seed=SEED)]).fit(
         feats.where(~held_out("order_id")))
     scored = model.transform(feats.where(held_out("order_id")))

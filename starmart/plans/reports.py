@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.geo import great_circle_km
 from starmart.operators.ordered import nearest_rank_percentiles, value_ranks
 from starmart.operators.ranking import top_k
-from starmart.plans.load import WAREHOUSE_SQL, Warehouse, loaded_warehouse
+from starmart.plans.load import Warehouse, loaded_warehouse
 from starmart.plans.marts import delivery_view, sales_view
 
 MONEY = "decimal(20,2)"
@@ -53,14 +53,6 @@ def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame
     return top_categories(sales_view(loaded_warehouse(spark, source_dir), ["product_category", "price"]))
 
 
-TOP_CATEGORIES_BY_REVENUE_SQL = WAREHOUSE_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_category) AS INTEGER) AS rank,
-       product_category, revenue
-FROM (SELECT product_category, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
-      FROM sales_mart GROUP BY product_category)
-ORDER BY revenue DESC, product_category LIMIT 10"""
-
-
 def revenue_rollup_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, items and orders subtotalled along year > quarter > month > day."""
     cols = ["year", "quarter_name", "year_month", "purchase_date"]
@@ -74,12 +66,6 @@ def revenue_rollup_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _ROLLUP_TAIL = """CAST(sum(price) AS DECIMAL(20,2)) AS revenue, count(*) AS items,
        CAST(sum(is_first_item) AS BIGINT) AS orders"""
-REVENUE_ROLLUP_BY_DATE_SQL = WAREHOUSE_SQL + f"""
-SELECT CASE grouping(year, quarter_name, year_month, purchase_date)
-         WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter' WHEN 7 THEN 'year'
-         ELSE 'total' END AS level,
-       year, quarter_name, year_month, purchase_date, {_ROLLUP_TAIL}
-FROM sales_mart GROUP BY ROLLUP (year, quarter_name, year_month, purchase_date)"""
 
 
 def revenue_rollup_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,13 +79,6 @@ def revenue_rollup_by_geography(spark: SparkSession, source_dir: str) -> DataFra
             .select("level", *cols, "revenue", "items", "orders"))
 
 
-REVENUE_ROLLUP_BY_GEOGRAPHY_SQL = WAREHOUSE_SQL + f"""
-SELECT CASE grouping(customer_region, customer_state, customer_city)
-         WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'region' ELSE 'total' END AS level,
-       customer_region, customer_state, customer_city, {_ROLLUP_TAIL}
-FROM sales_mart GROUP BY ROLLUP (customer_region, customer_state, customer_city)"""
-
-
 def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, items and orders by category and customer region."""
     sales = sales_view(loaded_warehouse(spark, source_dir),
@@ -109,11 +88,6 @@ def monthly_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.sum("is_first_item").cast("bigint").alias("orders")))
 
 
-MONTHLY_REVENUE_TREND_SQL = WAREHOUSE_SQL + f"""
-SELECT year_month, product_category, customer_region, {_ROLLUP_TAIL}
-FROM sales_mart GROUP BY year_month, product_category, customer_region"""
-
-
 def payment_mix_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders (first items) paid by each payment type within each region."""
     sales = sales_view(loaded_warehouse(spark, source_dir),
@@ -125,12 +99,6 @@ def payment_mix_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("orders") / region_total)
 
 
-PAYMENT_MIX_BY_REGION_SQL = WAREHOUSE_SQL + """
-SELECT customer_region, payment_type, count(*) AS orders,
-       count(*) / sum(count(*)) OVER (PARTITION BY customer_region) AS share
-FROM sales_mart WHERE is_first_item = 1 GROUP BY customer_region, payment_type"""
-
-
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per category and month beside the same category's previous calendar month."""
     sales = sales_view(loaded_warehouse(spark, source_dir), ["product_category", "year_month", "price"])
@@ -147,15 +115,6 @@ def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
                     growth.alias("growth")))
 
 
-CATEGORY_MONTHLY_GROWTH_SQL = WAREHOUSE_SQL + """,
-m AS (SELECT product_category, year_month, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
-      FROM sales_mart WHERE year_month IS NOT NULL GROUP BY 1, 2)
-SELECT a.product_category, a.year_month, a.revenue, b.revenue AS prev_revenue,
-       CASE WHEN b.revenue <> 0 THEN CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS growth
-FROM m a LEFT JOIN m b ON b.product_category = a.product_category
- AND b.year_month = strftime(CAST(a.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
-
-
 # -- delivery mart reports ------------------------------------------------------------------------
 def delivery_by_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean delivery days and late rate per customer region, weighted by item."""
@@ -164,12 +123,6 @@ def delivery_by_customer_region(spark: SparkSession, source_dir: str) -> DataFra
                                             _avg("is_late").alias("late_rate"))
 
 
-DELIVERY_BY_CUSTOMER_REGION_SQL = WAREHOUSE_SQL + """
-SELECT customer_region, avg(CAST(delivery_days AS DOUBLE)) AS avg_days,
-       avg(CAST(is_late AS DOUBLE)) AS late_rate
-FROM delivery_mart GROUP BY customer_region"""
-
-
 def lateness_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review scores of late and on-time delivered orders, one record per order."""
     d = delivery_view(loaded_warehouse(spark, source_dir), ["order_id", "is_late", "review_score"])
@@ -179,12 +132,6 @@ def lateness_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
         _avg("review_score").alias("avg_review"))
 
 
-LATENESS_VS_REVIEW_SQL = WAREHOUSE_SQL + """
-SELECT is_late, count(*) AS orders, count(review_score) AS reviewed_orders,
-       avg(CAST(review_score AS DOUBLE)) AS avg_review
-FROM (SELECT DISTINCT order_id, is_late, review_score FROM delivery_mart) GROUP BY is_late"""
-
-
 def delivery_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Speed, lateness and freight on each seller-state to customer-state lane."""
     d = delivery_view(loaded_warehouse(spark, source_dir),
@@ -196,13 +143,6 @@ def delivery_lane_performance(spark: SparkSession, source_dir: str) -> DataFrame
         _avg("freight_value").alias("avg_freight"))
 
 
-DELIVERY_LANE_PERFORMANCE_SQL = WAREHOUSE_SQL + """
-SELECT seller_state, customer_state, count(*) AS items, count(DISTINCT order_id) AS orders,
-       avg(CAST(delivery_days AS DOUBLE)) AS avg_days, avg(CAST(is_late AS DOUBLE)) AS late_rate,
-       avg(CAST(freight_value AS DOUBLE)) AS avg_freight
-FROM delivery_mart GROUP BY seller_state, customer_state"""
-
-
 def delivery_days_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact nearest-rank p50, p90, p99 and maximum of delivery days per customer state.
 
@@ -215,19 +155,6 @@ def delivery_days_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
                       F.col("max_delivery_days").alias("max_days"))
 
 
-DELIVERY_DAYS_PERCENTILES_SQL = WAREHOUSE_SQL + """,
-r AS (SELECT customer_state, delivery_days,
-             row_number() OVER (PARTITION BY customer_state ORDER BY delivery_days) AS pos,
-             count(*) OVER (PARTITION BY customer_state) AS n
-      FROM delivery_mart WHERE delivery_days IS NOT NULL)
-SELECT customer_state, n AS items,
-       min(CASE WHEN pos = (n * 50 + 99) // 100 THEN delivery_days END) AS p50,
-       min(CASE WHEN pos = (n * 90 + 99) // 100 THEN delivery_days END) AS p90,
-       min(CASE WHEN pos = (n * 99 + 99) // 100 THEN delivery_days END) AS p99,
-       max(delivery_days) AS max_days
-FROM r GROUP BY customer_state, n"""
-
-
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """p50, p90, p99 of delivery days per state from a mergeable quantile sketch.
 
@@ -250,11 +177,6 @@ def revenue_by_purchase_year(spark: SparkSession, source_dir: str) -> DataFrame:
             .groupBy("year").agg(_sum_money("price").alias("revenue")))
 
 
-REVENUE_BY_PURCHASE_YEAR_SQL = WAREHOUSE_SQL + """
-SELECT d.year, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue
-FROM fact f JOIN dim_date d ON d.date_key = f.purchase_date_key GROUP BY d.year"""
-
-
 def review_score_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-weighted mean review (first items) beside the item-weighted mean."""
     f = loaded_warehouse(spark, source_dir).fact()
@@ -264,13 +186,6 @@ def review_score_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
                  _avg("review_score").alias("avg_review_per_item"))
 
 
-REVIEW_SCORE_PER_ORDER_SQL = WAREHOUSE_SQL + """
-SELECT count(*) FILTER (WHERE is_first_item = 1 AND review_score IS NOT NULL) AS orders,
-       avg(CAST(review_score AS DOUBLE)) FILTER (WHERE is_first_item = 1) AS avg_review_per_order,
-       avg(CAST(review_score AS DOUBLE)) AS avg_review_per_item
-FROM fact"""
-
-
 def _fact_with_product(wh: Warehouse) -> DataFrame:
     p = wh.table("dim_product").select("product_key", "product_id", "category_name_en", "weight_g")
     return wh.fact().join(p, "product_key")
@@ -288,14 +203,6 @@ def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame
                       ratio.alias("freight_ratio"), "avg_weight_g")
 
 
-FREIGHT_SHARE_BY_CATEGORY_SQL = WAREHOUSE_SQL + """
-SELECT p.category_name_en, count(*) AS items, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
-       CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS freight,
-       CASE WHEN sum(f.price) <> 0 THEN CAST(sum(f.freight_value) AS DOUBLE) / CAST(sum(f.price) AS DOUBLE) END AS freight_ratio,
-       avg(CAST(p.weight_g AS DOUBLE)) AS avg_weight_g
-FROM fact f JOIN dim_product p ON p.product_key = f.product_key GROUP BY p.category_name_en"""
-
-
 def revenue_rollup_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, freight and items subtotalled along category > product."""
     fp = _fact_with_product(loaded_warehouse(spark, source_dir))
@@ -306,15 +213,6 @@ def revenue_rollup_by_category(spark: SparkSession, source_dir: str) -> DataFram
             .select("level", "category_name_en", "product_id", "revenue", "freight", "items"))
 
 
-REVENUE_ROLLUP_BY_CATEGORY_SQL = WAREHOUSE_SQL + """
-SELECT CASE grouping(p.category_name_en, p.product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'category'
-       ELSE 'total' END AS level, p.category_name_en, p.product_id,
-       CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
-       CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS freight, count(*) AS items
-FROM fact f JOIN dim_product p ON p.product_key = f.product_key
-GROUP BY ROLLUP (p.category_name_en, p.product_id)"""
-
-
 def _fact_with_seller(wh: Warehouse) -> DataFrame:
     s = wh.table("dim_seller").select("seller_key", "seller_id", F.col("state").alias("seller_state"),
                                       F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
@@ -345,21 +243,6 @@ def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
                       "late_items", late_rate.alias("late_rate"), "avg_review")
 
 
-SELLER_SCORECARD_SQL = WAREHOUSE_SQL + """,
-fs AS (SELECT s.seller_id, f.* FROM fact f JOIN dim_seller s ON s.seller_key = f.seller_key),
-rv AS (SELECT seller_id, avg(CAST(review_score AS DOUBLE)) AS avg_review
-       FROM (SELECT DISTINCT seller_id, order_id, review_score FROM fs WHERE review_score IS NOT NULL)
-       GROUP BY seller_id)
-SELECT fs.seller_id, count(*) AS items, count(DISTINCT order_id) AS orders,
-       CAST(sum(price) AS DECIMAL(20,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight,
-       count(delivery_days) AS delivered_items,
-       count(*) FILTER (WHERE delivery_delay_days > 0) AS late_items,
-       CASE WHEN count(delivery_days) > 0
-            THEN (count(*) FILTER (WHERE delivery_delay_days > 0)) / count(delivery_days) END AS late_rate,
-       any_value(rv.avg_review) AS avg_review
-FROM fs LEFT JOIN rv ON rv.seller_id = fs.seller_id GROUP BY fs.seller_id"""
-
-
 def _seller_revenue(wh: Warehouse) -> DataFrame:
     return (wh.fact().groupBy("seller_key").agg(F.sum("price").cast(MONEY).alias("revenue"))
             .join(wh.table("dim_seller").select("seller_key", "seller_id",
@@ -377,14 +260,6 @@ def top_sellers_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("seller_state", "seller_id", "revenue", F.col("rank").cast("int")))
 
 
-TOP_SELLERS_PER_STATE_SQL = WAREHOUSE_SQL + """
-SELECT * FROM (
-  SELECT s.state AS seller_state, s.seller_id, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
-         CAST(rank() OVER (PARTITION BY s.state ORDER BY sum(f.price) DESC) AS INTEGER) AS rank
-  FROM fact f JOIN dim_seller s ON s.seller_key = f.seller_key GROUP BY s.state, s.seller_id)
-WHERE rank <= 3"""
-
-
 def seller_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top shares and the Gini coefficient of revenue per seller.
 
@@ -417,19 +292,6 @@ def seller_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFr
         (F.col("t10") / tot).alias("top10pct_share"), (F.col("g") / (F.lit(n) * tot)).alias("gini"))
 
 
-SELLER_REVENUE_CONCENTRATION_SQL = WAREHOUSE_SQL + """,
-r AS (SELECT seller_key, CAST(sum(price) AS DOUBLE) AS x FROM fact GROUP BY seller_key),
-o AS (SELECT x, row_number() OVER (ORDER BY x) AS i, row_number() OVER (ORDER BY x DESC) AS j,
-             count(*) OVER () AS n, sum(x) OVER () AS t FROM r)
-SELECT CAST(max(n) AS BIGINT) AS sellers,
-       (SELECT CAST(sum(price) AS DECIMAL(20,2)) FROM fact) AS total_revenue,
-       max(x) / max(t) AS top_seller_share,
-       sum(CASE WHEN j <= ceil(n / 100.0) THEN x ELSE 0 END) / max(t) AS top1pct_share,
-       sum(CASE WHEN j <= ceil(n / 10.0) THEN x ELSE 0 END) / max(t) AS top10pct_share,
-       sum((2 * i - n - 1) * x) / (max(n) * max(t)) AS gini
-FROM o"""
-
-
 DISTANCE_BANDS_KM = [0, 50, 200, 500, 1000, 2000]
 
 
@@ -459,26 +321,6 @@ def seller_customer_distance_freight(spark: SparkSession, source_dir: str) -> Da
         F.avg(late).alias("late_rate"))
 
 
-SELLER_CUSTOMER_DISTANCE_FREIGHT_SQL = WAREHOUSE_SQL + """,
-d AS (
-  SELECT f.*, 2 * 6371.0 * asin(least(1.0, sqrt(
-           pow(sin((radians(c.latitude) - radians(s.latitude)) / 2), 2)
-           + cos(radians(s.latitude)) * cos(radians(c.latitude))
-             * pow(sin((radians(c.longitude) - radians(s.longitude)) / 2), 2)))) AS distance_km
-  FROM fact f JOIN dim_seller s ON s.seller_key = f.seller_key
-  JOIN dim_customer c ON c.customer_key = f.customer_key
-  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
-    AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL)
-SELECT CASE WHEN distance_km >= 2000 THEN 2000 WHEN distance_km >= 1000 THEN 1000
-            WHEN distance_km >= 500 THEN 500 WHEN distance_km >= 200 THEN 200
-            WHEN distance_km >= 50 THEN 50 ELSE 0 END AS band_km,
-       count(*) AS items, avg(distance_km) AS avg_distance_km,
-       avg(CAST(freight_value AS DOUBLE)) AS avg_freight, avg(CAST(delivery_days AS DOUBLE)) AS avg_days,
-       avg(CASE WHEN delivery_days IS NOT NULL THEN CASE WHEN delivery_delay_days > 0 THEN 1.0 ELSE 0.0 END END)
-         AS late_rate
-FROM d GROUP BY 1"""
-
-
 def category_copurchase_pairs(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
     """Pairs of categories bought in the same order, with support and lift.
 
@@ -505,27 +347,9 @@ def category_copurchase_pairs(spark: SparkSession, source_dir: str, min_orders:
             .select("category_a", "category_b", "orders", "orders_a", "orders_b", lift.alias("lift")))
 
 
-CATEGORY_COPURCHASE_PAIRS_SQL = WAREHOUSE_SQL + """,
-oc AS (SELECT DISTINCT f.order_id, p.category_name_en AS c
-       FROM fact f JOIN dim_product p ON p.product_key = f.product_key),
-s AS (SELECT c, count(*) AS n FROM oc GROUP BY c),
-t AS (SELECT count(DISTINCT order_id) AS n FROM oc)
-SELECT a.c AS category_a, b.c AS category_b, count(*) AS orders, any_value(sa.n) AS orders_a,
-       any_value(sb.n) AS orders_b,
-       CAST(count(*) * any_value(t.n) AS DOUBLE) / (any_value(sa.n) * any_value(sb.n)) AS lift
-FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c
-JOIN s sa ON sa.c = a.c JOIN s sb ON sb.c = b.c, t
-GROUP BY a.c, b.c HAVING count(*) >= 2"""
-
-
 def customers_moved(spark: SparkSession, source_dir: str) -> DataFrame:
     """People whose customer versions hold more than one distinct city."""
     dc = loaded_warehouse(spark, source_dir).table("dim_customer")
     return (dc.groupBy("customer_unique_id")
             .agg(F.count_distinct("city").alias("cities"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("cities") > 1))
-
-
-CUSTOMERS_MOVED_SQL = WAREHOUSE_SQL + """
-SELECT customer_unique_id, count(DISTINCT city) AS cities, count(*) AS versions
-FROM dim_customer GROUP BY customer_unique_id HAVING count(DISTINCT city) > 1"""

@@ -114,16 +114,15 @@ def test_percentiles_and_ranks_single_and_distributed(spark):
     for g in ("A", "B", None):
         vals = [v for gg, v in data if gg == g]
         want[g] = (len(vals), brute(vals, 0.5), brute(vals, 0.9), brute(vals, 0.99), max(vals))
-    limit = keys.SINGLE_TASK_ROWS
-    for single in (limit, 5):
-        ordered.SINGLE_TASK_ROWS = single
-        try:
-            out = ordered.nearest_rank_percentiles(df, "v", ["g"], {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-            got = {r["g"]: (r["items"], r["p50"], r["p90"], r["p99"], r["max_v"]) for r in out.collect()}
-            assert got == want
-            ranked = ordered.competition_rank(df.where(F.col("g") == "A"), "v", "r", descending=True)
-            vals = [v for g, v in data if g == "A"]
-            for row in ranked.collect():
-                assert row["r"] == 1 + sum(1 for x in vals if x > row["v"])
-        finally:
-            ordered.SINGLE_TASK_ROWS = limit
+    out = ordered.nearest_rank_percentiles(df, "v", ["g"], {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    got = {r["g"]: (r["items"], r["p50"], r["p90"], r["p99"], r["max_v"]) for r in out.collect()}
+    assert got == want
+    ranked = ordered.competition_rank(df.where(F.col("g") == "A"), "v", "r", descending=True)
+    vals = [v for g, v in data if g == "A"]
+    for row in ranked.collect():
+        assert row["r"] == 1 + sum(1 for x in vals if x > row["v"])
+
+
+def test_long_chains_are_one_component(spark):
+    edges = spark.range(1500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert [tuple(r) for r in connected_components(edges).select("component", "component_size").distinct().collect()] == [(0, 1501)]
