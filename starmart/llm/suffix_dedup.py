@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -188,7 +189,7 @@ def _carry(documents: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(flags)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = shared.value
+        repeated, pack = shared.value, zstandard.ZstdCompressor(level=3).compress
         for batch in text_slices(batches, "text"):
             texts = TextBatch(batch.column("text"))
             starts, ends, keys = _segments(texts)
@@ -204,8 +205,8 @@ def _carry(documents: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
             used = np.flatnonzero(np.diff(cuts))
             columns = {"keys": keys, "uids": uid[row], "owners": owner[row], "starts": starts - texts.bounds[row],
                        "lengths": (ends - starts).astype(np.int32)}
-            packed = {name: [values[cuts[p]:cuts[p + 1]].tobytes() for p in used] for name, values in columns.items()}
-            packed["data"] = [texts.data[_spread(starts[own], ends[own] - starts[own])].tobytes()
+            packed = {name: [pack(values[cuts[p]:cuts[p + 1]].tobytes()) for p in used] for name, values in columns.items()}
+            packed["data"] = [pack(texts.data[_spread(starts[own], ends[own] - starts[own])].tobytes())
                               for own in (slice(cuts[p], cuts[p + 1]) for p in used)]
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(v, pa.binary()) for v in packed.values())],
                                              ["part", *packed])
@@ -216,7 +217,8 @@ def _carry(documents: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
 
 def _covered(table: pa.Table, buckets: int) -> pa.Table:
     """Spans to remove from each document, found in the segments of one part, packed by bucket."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    unpack = zstandard.ZstdDecompressor().decompress
+    read = lambda name, kind: np.frombuffer(b"".join(map(unpack, table.column(name).to_pylist())), kind)
     keys, uids, owners, places = read("keys", np.uint64), read("uids", np.int64), read("owners", np.int64), read("starts", np.int64)
     lengths, data = read("lengths", np.int32).astype(np.int64), read("data", np.uint8)
     begins = np.cumsum(lengths) - lengths
