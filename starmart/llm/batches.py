@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: Bytes of text worked on at once; a single longer text is still taken whole.
 SLICE_BYTES = 2 << 20
@@ -50,6 +51,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack_sorted(values: np.ndarray, dropped: int) -> bytes:
+    """Sorted 64-bit hashes without their lowest ``dropped`` bits, as compressed differences."""
+    steps = np.diff(values >> np.uint64(dropped), prepend=np.uint64(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_sorted(packed: bytes, dropped: int) -> np.ndarray:
+    """The hashes of ``pack_sorted``, with zeros for the dropped bits."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(8, len(planes) // 8).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64) << np.uint64(dropped)
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""

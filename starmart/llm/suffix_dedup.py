@@ -15,7 +15,9 @@ in that order with equal 50-byte prefixes are the repeated strings.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starmart.llm.batches import TextBatch, mix, text_slices
+from starmart.llm.batches import TextBatch, mix, pack_sorted, text_slices, unpack_sorted
 from starmart.session import shared_dir
 
 LENGTH = 50
@@ -31,6 +33,8 @@ RUN = 20
 #: Bits of the map of repeated hashes that every task gets: 16 MB for any input.  If a very
 #: large corpus fills it, more segments travel than need to; the result is the same.
 MAP_BITS = 27
+#: Low bits that hashes lose when they are compared for the map; a chance match only makes a segment travel.
+DROPPED_BITS = 24
 #: Segment bytes that are sorted at once, and text bytes gathered before they are handed on.
 SORTED_BYTES = 1 << 18
 GATHERED_BYTES = 24 << 20
@@ -62,13 +66,25 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
 
 
+def _slots(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two map bits of each hash, both in the same stretch of ``width`` bits."""
+    first = _slot(keys)
+    second = mix(keys >> np.uint64(DROPPED_BITS)) % np.uint64(width)
+    return first, first // width * width + second.astype(np.int64)
+
+
+def _map_width(parts: int) -> int:
+    """Map bits that each of ``parts`` tasks fills, in whole bytes."""
+    return -(-(1 << MAP_BITS) // (8 * parts)) * 8
+
+
 def _repeated_hashes(documents: DataFrame, parts: int) -> np.ndarray:
     """The packed map of hashes that segments of several documents have."""
-    width = -(-(1 << MAP_BITS) // (8 * parts)) * 8
+    width = _map_width(parts)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in [*text_slices(batches, "text"), None]:
+        for batch in chain(text_slices(batches, "text"), [None]):
             if batch is not None:
                 texts = TextBatch(batch.column("text"))
                 starts, _, keys = _segments(texts)
@@ -81,15 +97,16 @@ def _repeated_hashes(documents: DataFrame, parts: int) -> np.ndarray:
                 keys = np.sort(np.concatenate(held))
                 cuts = np.searchsorted(_slot(keys), np.arange(parts + 1) * width)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts)), pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    [pa.array(np.arange(parts)), pa.array([pack_sorted(keys[a:b], DROPPED_BITS) for a, b in zip(cuts, cuts[1:])], pa.binary())],
                     ["part", "keys"])
                 held, size = [], 0
 
     def repeated(table: pa.Table) -> pa.Table:
-        keys = np.sort(np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64))
+        keys = np.sort(np.concatenate([unpack_sorted(k.as_py(), DROPPED_BITS) for k in table.column("keys")]))
         part = table.column("part")[0].as_py()
         flags = np.zeros(width, bool)
-        flags[_slot(keys[1:][keys[1:] == keys[:-1]]) - part * width] = True
+        for slot in _slots(keys[1:][keys[1:] == keys[:-1]], width):
+            flags[slot - part * width] = True
         return pa.table({"part": [part], "flags": [np.packbits(flags).tobytes()]})
 
     found = (documents.select("text").mapInArrow(gather, "part long, keys binary")
@@ -187,14 +204,23 @@ def _first_owners(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner:
 def _carry(documents: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
     """Segments with a repeated hash, dealt to ``parts`` by hash and packed."""
     shared = documents.sparkSession.sparkContext.broadcast(flags)
+    width = _map_width(parts)
+    names = ("keys", "uids", "owners", "starts", "lengths", "data")
+
+    def packed(held: dict[int, list[tuple[bytes, ...]]]) -> pa.RecordBatch:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        columns = zip(*([pack(b"".join(pieces)) for pieces in zip(*held[p])] for p in held))
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+                                          ["part", *names])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, pack = shared.value, zstandard.ZstdCompressor(level=3).compress
+        repeated, held, size = shared.value, defaultdict(list), 0
         for batch in text_slices(batches, "text"):
             texts = TextBatch(batch.column("text"))
             starts, ends, keys = _segments(texts)
-            slot = _slot(keys)
-            keep = (repeated[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+            keep = np.ones(len(keys), bool)
+            for slot in _slots(keys, width):
+                keep &= (repeated[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
             starts, ends, keys = starts[keep], ends[keep], keys[keep]
             part = (keys % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -203,13 +229,19 @@ def _carry(documents: DataFrame, flags: np.ndarray, parts: int) -> DataFrame:
             uid, owner = (batch.column(c).to_numpy() for c in ("uid", "owner"))
             cuts = np.searchsorted(part, np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            columns = {"keys": keys, "uids": uid[row], "owners": owner[row], "starts": starts - texts.bounds[row],
-                       "lengths": (ends - starts).astype(np.int32)}
-            packed = {name: [pack(values[cuts[p]:cuts[p + 1]].tobytes()) for p in used] for name, values in columns.items()}
-            packed["data"] = [pack(texts.data[_spread(starts[own], ends[own] - starts[own])].tobytes())
-                              for own in (slice(cuts[p], cuts[p + 1]) for p in used)]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(v, pa.binary()) for v in packed.values())],
-                                             ["part", *packed])
+            # Half a hash is enough to sort equal ones together.
+            columns = ((keys >> np.uint64(32)).astype(np.uint32), uid[row], owner[row], starts - texts.bounds[row],
+                       (ends - starts).astype(np.int32))
+            for p in used.tolist():
+                own = slice(cuts[p], cuts[p + 1])
+                held[p].append((*(values[own].tobytes() for values in columns),
+                                texts.data[_spread(starts[own], ends[own] - starts[own])].tobytes()))
+            size += int((ends - starts).sum())
+            if size >= GATHERED_BYTES:
+                yield packed(held)
+                held, size = defaultdict(list), 0
+        if held:
+            yield packed(held)
 
     return documents.mapInArrow(gather, "part long, keys binary, uids binary, owners binary, starts binary, "
                                         "lengths binary, data binary")
@@ -219,7 +251,7 @@ def _covered(table: pa.Table, buckets: int) -> pa.Table:
     """Spans to remove from each document, found in the segments of one part, packed by bucket."""
     unpack = zstandard.ZstdDecompressor().decompress
     read = lambda name, kind: np.frombuffer(b"".join(map(unpack, table.column(name).to_pylist())), kind)
-    keys, uids, owners, places = read("keys", np.uint64), read("uids", np.int64), read("owners", np.int64), read("starts", np.int64)
+    keys, uids, owners, places = read("keys", np.uint32), read("uids", np.int64), read("owners", np.int64), read("starts", np.int64)
     lengths, data = read("lengths", np.int32).astype(np.int64), read("data", np.uint8)
     begins = np.cumsum(lengths) - lengths
     texts = TextBatch(pa.array([b""], pa.large_binary()))
@@ -230,6 +262,9 @@ def _covered(table: pa.Table, buckets: int) -> pa.Table:
         texts.data, texts._prefix = data[begins[i]:begins[own][-1] + lengths[own][-1]], None
         content[own] = texts.hashes(begins[own] - begins[i], begins[own] - begins[i] + lengths[own]) + lengths[own].astype(np.uint64)
     order = np.lexsort((owners, content, keys))
+    # A segment whose hash no other one has came by a chance match in the map.
+    alone = np.append(True, keys[order][1:] != keys[order][:-1])[:len(order)]
+    order = order[~(alone & np.append(alone[1:], True)[:len(order)])]
     new = np.append(True, (keys[order][1:] != keys[order][:-1]) | (content[order][1:] != content[order][:-1]))[:len(order)]
     heads = order[new]
     kind = np.cumsum(new) - 1
