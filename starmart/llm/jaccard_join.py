@@ -22,9 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.batches import WHITE_SPACE, TextBatch, mix, run_hashes, text_slices
+from starmart.llm.batches import WHITE_SPACE, TextBatch, mix, pack_sorted, run_hashes, text_slices, unpack_sorted
 from starmart.operators.graph import component_roots
 from starmart.session import shared_dir
 
@@ -37,8 +38,11 @@ RARE = 6
 #: Text bytes whose cells a task gathers before it hands them on.
 GATHERED_BYTES = 32 << 20
 FLAG_BITS = 22
-#: Bits of the sketch that rules out candidates before their sets are read.
+#: Fewest bits of the sketch that rules out candidates before their sets are read; larger sets have
+#: a power of two that is at least their size.
 SKETCH_BITS = 1024
+#: Low bits that shingle hashes lose when whole sets are compared; 48 bits stay.
+DROPPED_BITS = 16
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -90,8 +94,25 @@ def sketch_cells(shingles: np.ndarray) -> np.ndarray:
 
 def parity_bits(shingles: np.ndarray) -> bytes:
     """Of each bit's shingles, whether their number is odd."""
-    places = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+    bits = max(SKETCH_BITS, 1 << max(0, len(shingles) - 1).bit_length())
+    places = (mix(shingles) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def parity_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """In how many parity bits each pair of sketches differs; the longer one is folded to the other's size."""
+    widths = np.stack([pc.binary_length(side).to_numpy(zero_copy_only=False) for side in (left, right)], 1)
+    distances = np.zeros(len(left), np.int64)
+    for pair in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == pair).all(1))
+        bits = [np.frombuffer(b"".join(side.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1)
+                for side in (left, right)]
+        while bits[0].shape[1] != bits[1].shape[1]:
+            longer = int(bits[1].shape[1] > bits[0].shape[1])
+            half = bits[longer].shape[1] // 2
+            bits[longer] = bits[longer][:, :half] ^ bits[longer][:, half:]
+        distances[rows] = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
+    return distances
 
 
 def document_nodes(documents: DataFrame) -> DataFrame:
@@ -194,7 +215,7 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 node = int(_node(shingles))
                 if flagged[node & ((1 << FLAG_BITS) - 1)] and len(shingles) and node not in seen:
                     seen.add(node)
-                    rows.append((node, shingles.tobytes()))
+                    rows.append((node, pack_sorted(shingles, DROPPED_BITS)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.binary())], ["node", "shingles"])
 
@@ -205,15 +226,15 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sizes and parity bits allow a similarity of 80 %."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("s", "t")]
             sizes = [batch.column(c).to_numpy() for c in ("m", "n")]
-            distance = np.bitwise_count(bits[0] ^ bits[1]).sum(1, dtype=np.int64)
-            fits = (9 * distance <= sizes[0] + sizes[1]) & (5 * np.minimum(*sizes) >= 4 * np.maximum(*sizes))
+            distance = parity_distances(batch.column("s"), batch.column("t"))
+            fits = 9 * distance <= sizes[0] + sizes[1]
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     left = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("m"), F.col("sketch").alias("s"))
     right = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("sketch").alias("t"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "m", "n", "s", "t").mapInArrow(near, "a long, b long")
+    return (pairs.join(left, "a").join(right, "b").where("5 * least(m, n) >= 4 * greatest(m, n)")
+            .select("a", "b", "m", "n", "s", "t").mapInArrow(near, "a long, b long"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,7 +243,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                left, right = unpack_sorted(left, DROPPED_BITS), unpack_sorted(right, DROPPED_BITS)
                 if min(len(left), len(right)) * 5 < max(len(left), len(right)) * 4:
                     keep.append(False)
                     continue
