@@ -27,6 +27,13 @@ def state_region(state: str | Column) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_REGION))
 
 
+def state_region_sql(state: str) -> str:
+    """The same rule as :func:`state_region`, as a SQL expression over ``state``."""
+    cases = " ".join(f"WHEN {state} IN ({', '.join(map(repr, states))}) THEN '{region}'"
+                     for region, states in REGION_STATES.items())
+    return f"CASE {cases} ELSE '{UNKNOWN_REGION}' END"
+
+
 def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
     """Haversine distance in km on a sphere of radius 6371 km."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

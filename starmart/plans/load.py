@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.geo import REGION_STATES
+from starmart.functions.geo import REGION_STATES, state_region_sql
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.session import shared_dir
@@ -194,11 +194,14 @@ class Warehouse:
 
     def publish(self, database: str = WAREHOUSE_DATABASE) -> list[str]:
         """Expose every committed table as a view ``<database>.<table>`` over its
-        current version, so SQL users can query the warehouse by name.  Views
-        are replaced after each load, so they always name committed files."""
+        current version, so SQL users can query the warehouse by name, with the
+        function ``<database>.state_region`` beside them.  Views are replaced
+        after each load, so they always name committed files."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
                   f"LOCATION '{shared_dir(spark)}/starmart/{database}.db'")
+        spark.sql(f"CREATE OR REPLACE FUNCTION {database}.state_region(state STRING) RETURNS STRING "
+                  f"RETURN {state_region_sql('state')}")
         names = []
         for table in sorted(self.store.versions()):
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS "

@@ -253,10 +253,12 @@ def test_month_refresh_touches_only_its_partition(spark, tmp_path):
 
 def test_published_views_answer_sql(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    wh.full_load(_move_sources(spark, "views"))
+    wh.full_load(_move_sources(spark, "views"), publish=True)
     got = spark.sql("""
         SELECT d.year, count(*) AS items, sum(f.price) AS revenue
         FROM dw.fact_order_item f JOIN dw.dim_date d ON d.date_key = f.purchase_date_key
         GROUP BY d.year ORDER BY d.year""").collect()
     assert [(r["year"], r["items"]) for r in got] == [(2017, 4), (2018, 1)]
     assert spark.table("dw.dim_customer").count() == wh.table("dim_customer").count()
+    regions = spark.sql("SELECT dw.state_region('SP'), dw.state_region('RS'), dw.state_region('sp'), dw.state_region(NULL)").first()
+    assert list(regions) == ["Southeast", "South", "Unknown", "Unknown"]

@@ -43,13 +43,15 @@ def test_staging_refuses_long_values_and_replaces_nothing(spark, tmp_path):
     with pytest.raises(SchemaConformError, match="customers.customer_state"):
         stage(spark, bad, store, ["customers", "sellers"])
     assert [r["customer_state"] for r in store.read("customers").collect()] == ["SP"]
+    assert len([p for p in tmp_path.rglob("_SUCCESS")]) == 2, "a refused load leaves no new files"
 
 
 def test_hex_predicates_cover_every_key_once():
     import re
     keys = ["00", "0f", "3a", "7f", "80", "ff", "FF", "zz", "", "g0"]
-    for ranges in (1, 3, 8, 17):
+    for ranges in (1, 3, 8, 17, 256, 1000):
         preds = hex_key_predicates("k", ranges)
+        assert len(preds) == ranges + 1
         for k in keys:
             hits = 0
             for p in preds[:-1]:
