@@ -3,7 +3,9 @@
 Each document becomes a vector of transformed statistics.  For every
 (language, source) group the minimum-covariance-determinant estimate of
 centre and scatter is found by concentration steps: the half of the group
-closest to the current estimate gives the next one.  Documents whose
+closest to the current estimate gives the next one.  Each estimate leans on
+that of the group's language, and that one on the whole corpus, the more so the
+fewer documents there are, so small sources are judged too.  Documents whose
 Mahalanobis distance from their group exceeds a chi-square limit are
 rejected.  A step is one partially aggregated pass over a small table of
 statistics, so a group of any size is never gathered in one task.
@@ -30,8 +32,10 @@ FEATURES = ("word_length", "symbol_share", "repeated_lines", "repeated_words")
 #: constant in the central half of a group does not reject every other value.
 LEAST_SPREAD = (0.06, 0.06, 0.12, 0.12)
 STEPS = 6
-#: Groups with fewer documents get no scatter estimate and reject nothing.
-MIN_GROUP = 50
+#: Weight, in documents, of the language's estimate in that of a source, and of the corpus's in a language's.
+PARENT_WEIGHT = 25
+#: Added to the least variance of the corpus, over its number of documents: a few texts tell little about others.
+FEW_TEXTS = 10
 #: Squared distance beyond which a document is an outlier: chi-square with four
 #: degrees of freedom exceeds it with a probability of about 1e-9.
 MAX_DISTANCE = 48.0
@@ -103,35 +107,38 @@ def _features() -> list:
             F.log1p(F.col("n_dup_lines").cast("double")), F.sqrt(F.col("n_repeat_words") / words)]
 
 
-def _estimates(groups: DataFrame) -> DataFrame:
-    """Centre and inverse scatter of each group from its count, sums and product sums."""
-    size = len(FEATURES)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = batch.to_pandas()
-            n = data["n"].to_numpy(float)[:, None]
-            mean = np.stack([data[f"s{i}"] for i in range(size)], 1) / n
-            scatter = np.empty((len(data), size, size))
-            for i in range(size):
-                for j in range(i, size):
-                    product = data[f"p{i}{j}"].to_numpy(float) / n[:, 0]
-                    scatter[:, i, j] = scatter[:, j, i] = product - mean[:, i] * mean[:, j]
-            scatter += np.diag(np.square(LEAST_SPREAD))
-            inverse = np.linalg.inv(scatter) if len(data) else scatter
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("g_lang"), batch.column("g_source"), pa.array(list(mean)),
-                 pa.array(list(inverse.reshape(len(data), -1)))],
-                ["g_lang", "g_source", "centre", "inverse"])
+def _estimates(groups: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Centre ``c`` and scatter ``v`` of each group from its count, sums and product sums.
 
-    return groups.mapInArrow(solve, "g_lang string, g_source string, centre array<double>, inverse array<double>")
+    With centre ``pc`` and scatter ``pv`` of a parent, both are drawn towards
+    these.  The scatter also comes factored, as L D L' with columns ``l`` and ``d``.
+    """
+    size, n, col = len(FEATURES), F.col("n"), F.col
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    found = {f"c{i}": col(f"s{i}") / n for i in range(size)}
+    found |= {f"v{i}{j}": col(f"p{i}{j}") / n - found[f"c{i}"] * found[f"c{j}"] for i, j in pairs}
+    if "pc0" in groups.columns:
+        own = n / (n + PARENT_WEIGHT)
+        found = {name: own * value + (1 - own) * col("p" + name) for name, value in found.items()}
+    else:
+        found |= {f"v{i}{i}": found[f"v{i}{i}"] + LEAST_SPREAD[i] ** 2 * FEW_TEXTS / n for i in range(size)}
+    rows = groups.select(*(f"g_{k}" for k in keys), *(value.alias(name) for name, value in found.items()))
+    for j in range(size):
+        known = range(j)
+        rows = rows.withColumn(f"d{j}", sum((-col(f"l{j}{k}") * col(f"l{j}{k}") * col(f"d{k}") for k in known),
+                                            col(f"v{j}{j}") + LEAST_SPREAD[j] ** 2))
+        for i in range(j + 1, size):
+            rest = sum((-col(f"l{i}{k}") * col(f"l{j}{k}") * col(f"d{k}") for k in known), col(f"v{i}{j}"))
+            rows = rows.withColumn(f"l{i}{j}", rest / col(f"d{j}"))
+    return rows
 
 
 def _distance() -> Column:
     """Squared Mahalanobis distance of the row's features from its group's centre."""
-    size = len(FEATURES)
-    delta = [F.col(f"f{i}") - F.col("centre")[i] for i in range(size)]
-    terms = [delta[i] * delta[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)]
+    free: list[Column] = []
+    for i in range(len(FEATURES)):
+        free.append(sum((-F.col(f"l{i}{k}") * free[k] for k in range(i)), F.col(f"f{i}") - F.col(f"c{i}")))
+    terms = [part * part / F.col(f"d{i}") for i, part in enumerate(free)]
     return sum(terms[1:], terms[0])
 
 
@@ -139,35 +146,58 @@ def _with_features(statistics: DataFrame) -> DataFrame:
     return statistics.select("*", *(f.alias(f"f{i}") for i, f in enumerate(_features())))
 
 
-def _same_group(lang: str, source: str) -> Column:
-    return F.col("lang").eqNullSafe(F.col(lang)) & F.col("source").eqNullSafe(F.col(source))
+def _same(keys: tuple[str, ...], left: str, right: str) -> Column:
+    """Whether the columns of both prefixes name one group; NULL equals NULL."""
+    same = F.lit(True)
+    for key in keys:
+        same &= F.col(left + key).eqNullSafe(F.col(right + key))
+    return same
+
+
+def _concentrate(usable: DataFrame, keys: tuple[str, ...], parents: DataFrame | None) -> DataFrame:
+    """The estimate of each group by ``keys``, from ``parents``, which have one key less."""
+    size = len(FEATURES)
+    sums = [F.count("*").alias("n"), *(F.sum(f"f{i}").alias(f"s{i}") for i in range(size)),
+            *(F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"p{i}{j}") for i in range(size) for j in range(i + 1))]
+
+    def estimate(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*(F.col(k).alias(f"g_{k}") for k in keys)).agg(*sums).where("n > 0")
+        if parents:
+            above = parents.select(*(F.col(f"g_{k}").alias(f"p_{k}") for k in keys[:-1]),
+                                   *(F.col(c).alias("p" + c) for c in parents.columns if c[0] in "cv"))
+            groups = groups.join(F.broadcast(above), _same(keys[:-1], "g_", "p_"))
+        return _estimates(groups, keys).checkpoint()
+
+    found, by = (parents, keys[:-1]) if parents else (estimate(usable), keys)
+    for _ in range(STEPS):
+        # Languages are few; sources may be too many to send to every executor.
+        near = found if "source" in by else F.broadcast(found)
+        scored = usable.join(near, _same(by, "", "g_")).withColumn("distance", _distance()).drop(*found.columns)
+        middle = scored.groupBy(*(F.col(k).alias(f"m_{k}") for k in keys)).agg(
+            F.percentile_approx("distance", 0.5, 1000).alias("middle"))
+        middle = middle if "source" in keys else F.broadcast(middle)
+        found, by = estimate(scored.join(middle, _same(keys, "", "m_")).where("distance <= middle")), keys
+    return found
 
 
 def estimate_groups(statistics: DataFrame) -> DataFrame:
-    """Robust centre and inverse scatter of each (lang, source) group with ``MIN_GROUP`` usable documents.
+    """Robust centre and scatter of each (lang, source) group that has usable documents.
 
     NULL languages and sources form groups of their own.
     """
     shared_dir(statistics.sparkSession)
-    size = len(FEATURES)
-    usable = _with_features(statistics).where(f"n_words >= {MIN_WORDS}").checkpoint()
-    keys = [F.col("lang").alias("g_lang"), F.col("source").alias("g_source")]
-    sums = [F.count("*").alias("n"), *(F.sum(f"f{i}").alias(f"s{i}") for i in range(size)),
-            *(F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"p{i}{j}") for i in range(size) for j in range(i, size))]
-    estimate = _estimates(usable.groupBy(*keys).agg(*sums).where(f"n >= {MIN_GROUP}")).checkpoint()
-    for _ in range(STEPS):
-        scored = usable.join(estimate, _same_group("g_lang", "g_source")).withColumn("distance", _distance())
-        middle = scored.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source")).agg(
-            F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-        central = scored.join(middle, _same_group("m_lang", "m_source")).where("distance <= middle")
-        estimate = _estimates(central.groupBy(*keys).agg(*sums)).checkpoint()
-    return estimate
+    usable = (_with_features(statistics).where(f"n_words >= {MIN_WORDS}")
+              .select("lang", "source", *(f"f{i}" for i in range(len(FEATURES)))).checkpoint())
+    found = None
+    for keys in ((), ("lang",), ("lang", "source")):
+        found = _concentrate(usable, keys, found)
+    return found
 
 
 def _judged(statistics: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``distance`` (NULL in small groups), ``base_failed`` and ``kept``."""
+    """Add ``distance`` (NULL in groups of short texts only), ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (_with_features(statistics).join(groups, _same_group("g_lang", "g_source"), "left")
+    return (_with_features(statistics).join(groups, _same(("lang", "source"), "", "g_"), "left")
             .withColumn("distance", _distance()).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)))
 

@@ -100,6 +100,20 @@ def test_quality_counts_match_brute_force(documents):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
 
 
+def test_quality_rules_reject_junk_in_small_sources(spark):
+    # Made-up texts: each source has nine plain documents and one with a symbol after nearly every word.
+    rng = random.Random(5)
+    words = "tree river stone light cloud path meadow winter of the and under".split()
+    make = lambda end: " ".join(rng.choice(words) + end for _ in range(60))
+    rows = [(10 * s + i, make(" #" if i == 9 else ""), "en" if s % 2 else None, f"site{s}") for s in range(12) for i in range(10)]
+    rows.append((200, make(" #"), "fr", "alone"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    junk = {r[0] for r in rows if "#" in r[1]}
+    assert {r.doc_id for r in quality_rules.judge_quality(documents).where("not kept").collect()} == junk
+    assert {r.doc_id for r in quality_rules.keep_good(documents).collect()} == {r[0] for r in rows} - junk
+    assert quality_rules.judge_quality(documents.where("doc_id in (0, 11)")).where("kept").count() == 2
+
+
 def test_toxicity_learns_from_document_labels(spark):
     # Made-up texts: documents are toxic if one of their sentences has the word "grubble".
     rng = random.Random(1)
