@@ -1,27 +1,26 @@
 """URL filters: host and path rules first, a word model for everything they leave open.
 
 Host names run words together, so a unigram Viterbi search splits each name
-into its likeliest words.  A multinomial naive Bayes model then scores the
-words of host and path.  Both models are counted on the URLs themselves: the
-word frequencies on all of them, the classes on those that a rule decides.
+into its likeliest words, by how often these stand in the texts of the pages.  A
+multinomial naive Bayes model then scores the words of host and path; it is
+counted on the URLs that a rule decides.  All words stay in tables, however many.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.session import shared_dir
+
 #: (verdict, host, path prefix)
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
-#: Most frequent words that the segmentation and the class model keep.
-LEXICON_SIZE = 50_000
 LONGEST_WORD = 24
 NOT_LETTERS = r"[\x00-\x60\x7B-\x7F]+"
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;"
 
 
 def _lower(text: Column) -> Column:
@@ -61,45 +60,62 @@ def segment(name: str, costs: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def _top(counts: DataFrame, by: str) -> list:
-    """The most frequent words only, so what reaches the driver is bounded."""
-    return counts.orderBy(F.desc(by), "word").limit(LEXICON_SIZE).collect()
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(_lower(text), NOT_LETTERS), "")
+
+
+def split_names(names: DataFrame, pages: DataFrame) -> DataFrame:
+    """(name, words) of each distinct ``name``, split by the words in the ``html`` of the pages."""
+    text = F.regexp_replace("html", MARKUP, " ")
+    lexicon = (pages.select(F.explode(_words(text)).alias("word")).where(F.length("word") <= LONGEST_WORD)
+               .groupBy("word").agg(F.count("*").alias("n")).checkpoint())
+    total = lexicon.agg(F.sum("n")).first()[0] or 1
+    unknown = math.log(total) + 2.3
+    parts = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name)), i ->
+        transform(sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n)))))""")
+    known = (names.select("name", F.explode(parts).alias("word")).join(lexicon, "word").groupBy("name")
+             .agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("counts")))
+
+    def split(names: pd.Series, known: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([segment(name, {} if words is None else {w: math.log(total / n) for w, n in zip(words, found)}, unknown)
+                          for name, words, found in zip(names, known, counts)], dtype=object)
+
+    return names.join(known, "name", "left").select("name", F.pandas_udf(split, "array<string>")("name", "known", "counts").alias("words"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
-    """(page_id, host, path, rule, verdict) of each row of (page_id, url).
+    """(page_id, host, path, rule, verdict, score) of each row of (page_id, url, html).
 
-    Repeated rows are judged alike.  A URL without words, NULL included, gets
-    the verdict that most ruled URLs have, and ``allow`` if no rule fits any.
+    Without ``html``, names stay whole.  Repeated rows are judged alike.  A
+    URL without words, NULL included, gets the verdict that most ruled URLs
+    have, and ``allow`` if no rule fits any.
     """
+    shared_dir(pages.sparkSession)
+    if "html" not in pages.columns:
+        pages = pages.withColumn("html", F.lit(None).cast("string"))
     urls = apply_rules(split_urls(pages.select("page_id", "url")), rules)
-    names = F.array_remove(F.split(F.concat_ws("/", "host", _lower(F.col("path"))), NOT_LETTERS), "")
-    urls = urls.withColumn("names", names)
-    lexicon = _top(urls.select(F.explode("names").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "n")
-    total = sum(r["n"] for r in lexicon) or 1
-    costs, unknown = {r["word"]: math.log(total / r["n"]) for r in lexicon}, math.log(total) + 2.3
-
-    def words_of(names: pd.Series) -> pd.Series:
-        split = lru_cache(100_000)(lambda name: segment(name, costs, unknown))
-        return names.map(lambda row: [w for name in row for w in split(name)])
-
-    in_words = F.pandas_udf(words_of, "array<string>")
-    ruled = urls.where("rule is not null").groupBy("names", "rule_verdict").agg(F.count("*").alias("n"))
+    urls = urls.withColumn("names", _words(F.concat_ws("/", "host", "path")))
+    addresses = urls.groupBy("names", "rule_verdict").agg(F.count("*").alias("n")).checkpoint()
+    named = addresses.select("*", F.explode("names").alias("name"))
+    split = split_names(named.select("name").distinct(), pages).checkpoint()
+
     blocked = F.sum(F.when(F.col("rule_verdict") == "block", F.col("n")).otherwise(0)).alias("blocked")
-    prior = ruled.agg(F.sum("n").alias("n"), blocked).first()
-    counts = _top(ruled.select("rule_verdict", "n", F.explode(in_words("names")).alias("word"))
-                  .groupBy("word").agg(F.sum("n").alias("n"), blocked), "n")
-    all_blocked, everything = sum(r["blocked"] for r in counts), sum(r["n"] for r in counts)
-    size = len(counts)
-    weights = {r["word"]: math.log((r["blocked"] + 1) / (all_blocked + size))
-               - math.log((r["n"] - r["blocked"] + 1) / (everything - all_blocked + size)) for r in counts}
+    ruled = F.col("rule_verdict").isNotNull()
+    prior = addresses.where(ruled).agg(F.sum("n").alias("n"), blocked).first()
     start = math.log(((prior["blocked"] or 0) + 0.5) / ((prior["n"] or 0) - (prior["blocked"] or 0) + 1))
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for names in batches:
-            yield words_of(names).map(lambda words: start + sum(weights.get(w, 0.0) for w in words))
-
-    judged = urls.withColumn("score", F.pandas_udf(score, "double")("names"))
+    counts = (named.where(ruled).join(split, "name").select("rule_verdict", "n", F.explode("words").alias("word"))
+              .groupBy("word").agg(F.sum("n").alias("n"), blocked).checkpoint())
+    whole = counts.agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
+    size, all_blocked, everything = whole["size"], whole["blocked"] or 0, whole["n"] or 0
+    weight = (F.log((F.col("blocked") + 1) / F.lit(float(all_blocked + size)))
+              - F.log((F.col("n") - F.col("blocked") + 1) / F.lit(float(everything - all_blocked + size))))
+    weights = (split.select("name", F.explode("words").alias("word"))
+               .join(counts.select("word", weight.alias("weight")), "word").groupBy("name").agg(F.sum("weight").alias("weight")))
+    scores = (named.select("names", "name", "rule_verdict").join(weights, "name")
+              .groupBy("names", "rule_verdict").agg(F.sum("weight").alias("weight"))
+              .groupBy("names").agg(F.first("weight").alias("weight")))
+    # Rounded, so that the order of the sums does not decide a tie.
+    judged = urls.join(scores, "names", "left").withColumn("score", F.round(start + F.coalesce("weight", F.lit(0.0)), 9))
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "rule_verdict", F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score")
 

@@ -147,6 +147,15 @@ def test_url_rules_and_segmentation(spark):
     assert url_filter.segment("cheappills", {"cheap": 2.0, "pills": 2.0}, 12.0) == ["cheap", "pills"]
 
 
+def test_url_filter_splits_concatenated_hosts(spark):
+    # Made-up sites: the rules decide the hyphenated names, and the page texts have their words.
+    html = "<p class=cheappills>cheap pills and more pills, cheap</p><p>a green garden, the garden is green</p>"
+    urls = ["http://cheap-pills.net/es/", "http://green-garden.com/"] * 5 + ["http://cheappills.org/", "http://greengarden.org/"]
+    pages = spark.createDataFrame([(i, url, html) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert (got["cheappills.org"], got["greengarden.org"]) == ("block", "allow")
+
+
 def test_html_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='post'><h1>A &amp; B</h1><p>one <b>two</b><br>x<p>three"
             "</div><div class=comments><p>no</p></div><footer>f</footer></body>")
