@@ -3,23 +3,26 @@
 Pages of one host share a template.  Their block structure is written as a
 token stream, in which adjacent repeats fold into repeated groups.  Streams of
 the same host are aligned one after another: what all share stays, what only
-some have becomes optional, and texts are slots.  The result, a union-free
-regular expression, is the host's wrapper; it tells which element holds the
-article, also for pages whose own structure says little.
+some have becomes optional, and texts that differ are slots.  Texts that stay the
+same from page to page belong to the template and are left out.  The result, a
+union-free regular expression, is the host's wrapper; it tells which element
+holds the article, also for pages whose own structure says little.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.url_filter import split_urls
+from starmart.session import shared_dir
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -149,18 +152,53 @@ def article_path(wrapper: list) -> tuple[str, ...]:
     return common
 
 
-def _stream(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    return fold([["#", list(path)] for path, _ in blocks])
+def _stream(paths: list[tuple[str, ...]]) -> list:
+    return fold([["#", list(path)] for path in paths])
+
+
+def _mark(path: tuple[str, ...], text: str) -> str:
+    """A text in its place, as a hash and the path."""
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest() + json.dumps(path)
+
+
+def template_texts(outlines: DataFrame) -> DataFrame:
+    """(host, template) from the distinct (host, marks): the marks of each host's constant texts.
+
+    A text is constant if all pages with its path have it, and these are more
+    than half of the host's pages.  Copies of a page count once, so a host
+    with one page has no constant texts.
+    """
+    pages = outlines.where("size(marks) > 0")
+    total = pages.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
+    texts = pages.select("host", F.explode(F.array_distinct("marks")).alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
+    paths = (pages.select("host", F.explode(F.array_distinct(F.transform("marks", lambda m: F.substring(m, 17, 1 << 30)))).alias("path"))
+             .groupBy("host", "path").agg(F.count("*").alias("at_path")))
+    return (texts.withColumn("path", F.substring("mark", 17, 1 << 30)).join(total, "host").where("2 * n > pages")
+            .join(paths, ["host", "path"]).where("n = at_path").groupBy("host").agg(F.collect_list("mark").alias("template")))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, article) of each host in (host, html): the path of the element that holds its articles.
+    """(host, article, template) of each host in (host, html).
+
+    ``article`` is the path of the element that holds its articles, and
+    ``template`` has the marks of the texts that its pages share.
 
     Equal streams are counted once, and each host's are aligned in 16 parts
     before the parts are, so a host with most of the pages is no large group.
     """
-    stream = F.pandas_udf(lambda texts: texts.map(lambda t: json.dumps(_stream(read_blocks(t or "")))), "string")
-    streams = pages.select("host", stream("html").alias("stream")).groupBy("host", "stream").agg(F.count("*").alias("n"))
+    def differing(marks: pd.Series, templates: pd.Series) -> pd.Series:
+        rows = []
+        for page, template in zip(marks, templates):
+            constant = set() if template is None else set(template)
+            rows.append(json.dumps(_stream([json.loads(m[16:]) for m in page if m not in constant])))
+        return pd.Series(rows, dtype=object)
+
+    outline = F.pandas_udf(lambda texts: texts.map(lambda t: [_mark(*block) for block in read_blocks(t or "")]), "array<string>")
+    outlines = pages.select("host", outline("html").alias("marks")).distinct().checkpoint()
+    templates = template_texts(outlines).checkpoint()
+    streams = (outlines.join(templates, "host", "left")
+               .select("host", F.pandas_udf(differing, "string")("marks", "template").alias("stream"))
+               .groupBy("host", "stream").agg(F.count("*").alias("n")))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         ordered = rows.sort_values(["n", "stream"], ascending=[False, True])
@@ -172,13 +210,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     kind = "host string, stream string, n long"
     parts = streams.groupBy("host", F.pmod(F.xxhash64("stream"), F.lit(16))).applyInPandas(lambda _, rows: join(rows), kind)
     path = F.pandas_udf(lambda wrappers: wrappers.map(lambda w: json.dumps(article_path(json.loads(w)))), "string")
-    return parts.groupBy("host").applyInPandas(join, kind).select("host", path("stream").alias("article"))
+    articles = parts.groupBy("host").applyInPandas(join, kind).select("host", path("stream").alias("article"))
+    return articles.join(templates, "host", "left")
 
 
-def main_text(page: str | None, article: str | None) -> str:
-    """The blocks of a page inside its host's article element, or inside its own if it lacks that element."""
+def main_text(page: str | None, article: str | None, template: Collection[str] | None = None) -> str:
+    """The blocks of a page inside its host's article element, or inside its own if it lacks that element.
+
+    Texts of the host's template are left out.
+    """
     blocks = read_blocks(page or "")
-    for path in (tuple(json.loads(article)) if article else (), article_path(_stream(blocks))):
+    if template is not None and len(template):
+        constant = set(template)
+        blocks = [block for block in blocks if _mark(*block) not in constant]
+    for path in (tuple(json.loads(article)) if article else (), article_path(_stream([path for path, _ in blocks]))):
         found = [text for at, text in blocks if at[:len(path)] == path]
         if path and found:
             return "\n".join(found)
@@ -191,10 +236,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     NULL or empty pages, and pages of menus only, have an empty text; pages
     without a host share one wrapper; repeated rows are kept.
     """
+    shared_dir(pages.sparkSession)
     located = split_urls(pages.select("page_id", "url", "html"))
     wrappers = infer_wrappers(located)
-    text = F.pandas_udf(lambda pages, paths: pd.Series(map(main_text, pages, paths), dtype=object), "string")
-    return (located.join(wrappers, "host", "left").select("page_id", "url", text("html", "article").alias("text"))
+    text = F.pandas_udf(lambda *columns: pd.Series(map(main_text, *columns), dtype=object), "string")
+    return (located.join(wrappers, "host", "left").select("page_id", "url", text("html", "article", "template").alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
 
 

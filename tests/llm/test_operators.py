@@ -163,6 +163,14 @@ def test_html_main_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in html_extraction.extract_text(pages).collect()} == {1: ("A & B\none two x\nthree", 21), 2: ("", 0), 3: ("", 0)}
 
 
+def test_html_leaves_out_texts_that_all_pages_share(spark):
+    # Made-up pages of plain div elements; the second host has one page, twice.
+    page = "<body><div class=topbar>My site</div><div class=x><a>Start</a></div><div class=story><p>Story {0}<p>More of {0}</div><div class=y>All rights</div>"
+    rows = [(i, f"http://a/{i}", page.format(i)) for i in range(4)] + [(i, f"http://b/{i}", page.format("b")) for i in (8, 9)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nMore of {i}" for i in range(4)} | {i: "My site\nStart\nStory b\nMore of b\nAll rights" for i in (8, 9)}
+
+
 def test_fixity_audit_locates_damage(spark):
     good = spark.range(3000).select((F.col("id") % 2).alias("file"), (F.col("id") * 700).alias("offset"), F.sha2(F.col("id").cast("string"), 256).alias("digest"))
     bad = good.where("offset <> 7000").withColumn("digest", F.when(F.col("offset") == 700 * 2001, "damaged").otherwise(F.col("digest")))
