@@ -62,6 +62,12 @@ def unicode_fold(s: pd.Series) -> pd.Series:
     return s.map(_nfc_lower_strip)
 
 
+@F.pandas_udf(T.StringType())
+def compose_lower(s: pd.Series) -> pd.Series:
+    """NFC composition and lower-casing, spaces untouched (vectorised)."""
+    return s.map(lambda text: None if text is None else unicodedata.normalize("NFC", text).lower())
+
+
 @F.pandas_udf(T.StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """Remove combining marks, so 'são' and 'sao' compare equal (vectorised)."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import great_circle_km
-from starmart.functions.text import strip_accents, unicode_fold
+from starmart.functions.text import compose_lower, strip_accents, unicode_fold
 from starmart.plans.dimensions import zip_centroids
+from starmart.plans.load import WAREHOUSE_DATABASE, publish_functions
 from starmart.sources.tables import read_sources
 
 # Bounding box of the country the marketplace serves (degrees).
@@ -162,3 +163,67 @@ def robust_centroids(geolocation: DataFrame, radius_km: float = ROBUST_RADIUS_KM
 def robust_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-zip centroids after repeatedly dropping points over 25 km from the centroid."""
     return robust_centroids(_geo(spark, source_dir))
+
+
+# -- master data ------------------------------------------------------------------------------
+def standard_cities(mentions: DataFrame) -> DataFrame:
+    """One row per city and state with its most frequent clean spelling, from (city, state, origin) rows.
+
+    Cities are the same if they differ only in case, spaces, Unicode form,
+    accents or an ending like '/ sp'.  Counts per raw spelling come first, so
+    the Unicode functions see each spelling once."""
+    raw = (mentions.where("city is not null and state is not null").withColumn("state", F.upper("state")).groupBy("city", "state")
+           .agg(*[F.count_if(F.col("origin") == t).alias(t) for t in ("customers", "sellers", "points")]))
+    spaced = F.trim(F.regexp_replace(compose_lower("city"), r"(?U)\s+", " "))
+    clean = raw.withColumn("city_name", F.regexp_replace(spaced, r" ?/ ?\p{L}{2}$", "")).withColumn("city_key", strip_accents("city_name"))
+    per_name = clean.groupBy("city_key", "state", "city_name").agg(
+        F.count(F.lit(1)).alias("spellings"), *[F.sum(t).alias(t) for t in ("customers", "sellers", "points")])
+    best = F.min(F.struct(-(F.col("customers") + F.col("sellers") + F.col("points")), "city_name"))["city_name"]
+    return per_name.groupBy("city_key", "state").agg(
+        best.alias("city_name"), *[F.sum(t).alias(t) for t in ("spellings", "customers", "sellers", "points")])
+
+
+def city_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master list of the cities that customers, sellers and geolocation name."""
+    src = read_sources(spark, source_dir, ["customers", "sellers", "geolocation"])
+    parts = [src[t].select(F.col(f"{c}_city").alias("city"), F.col(f"{c}_state").alias("state"), F.lit(origin).alias("origin"))
+             for t, c, origin in (("customers", "customer", "customers"), ("sellers", "seller", "sellers"), ("geolocation", "geolocation", "points"))]
+    return standard_cities(parts[0].unionAll(parts[1]).unionAll(parts[2]))
+
+
+CITY_MASTER_SQL = r"""
+WITH m AS (
+  SELECT customer_city AS city, upper(customer_state) AS state, 'c' AS origin FROM customers
+  UNION ALL SELECT seller_city, upper(seller_state), 's' FROM sellers
+  UNION ALL SELECT geolocation_city, upper(geolocation_state), 'g' FROM geolocation),
+n AS (
+  SELECT *, regexp_replace(trim(regexp_replace(lower(nfc_normalize(city)), '\s+', ' ', 'g')), ' ?/ ?\p{L}{2}$', '') AS name
+  FROM m WHERE city IS NOT NULL AND state IS NOT NULL),
+k AS (SELECT *, nfc_normalize(strip_accents(name)) AS city_key, count(*) OVER (PARTITION BY strip_accents(name), state, name) AS n FROM n)
+SELECT city_key, state, arg_min(name, (-n, name)) AS city_name, count(DISTINCT city) AS spellings,
+       count(*) FILTER (WHERE origin = 'c') AS customers, count(*) FILTER (WHERE origin = 's') AS sellers,
+       count(*) FILTER (WHERE origin = 'g') AS points
+FROM k GROUP BY city_key, state"""
+
+
+def state_region_function(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The states of customers and sellers with the region that the SQL function ``dw.state_region`` gives them."""
+    src = read_sources(spark, source_dir, ["customers", "sellers"])
+    publish_functions(spark)
+    states = (src["customers"].select(F.upper("customer_state").alias("state"), F.lit(1).alias("customer"))
+              .unionByName(src["sellers"].select(F.upper("seller_state").alias("state")), allowMissingColumns=True))
+    return spark.sql(f"""
+        SELECT state, {WAREHOUSE_DATABASE}.state_region(state) AS region, count(customer) AS customers,
+               count(*) - count(customer) AS sellers
+        FROM {{states}} GROUP BY state""", states=states)
+
+
+STATE_REGION_FUNCTION_SQL = """
+SELECT state, CASE WHEN state IN ('AC', 'AP', 'AM', 'PA', 'RO', 'RR', 'TO') THEN 'North'
+                   WHEN state IN ('AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE') THEN 'Northeast'
+                   WHEN state IN ('DF', 'GO', 'MT', 'MS') THEN 'Central-West'
+                   WHEN state IN ('ES', 'MG', 'RJ', 'SP') THEN 'Southeast'
+                   WHEN state IN ('PR', 'RS', 'SC') THEN 'South' ELSE 'Unknown' END AS region,
+       sum(c) AS customers, sum(s) AS sellers
+FROM (SELECT upper(customer_state) AS state, 1 AS c, 0 AS s FROM customers
+      UNION ALL SELECT upper(seller_state), 0, 1 FROM sellers) GROUP BY state"""

@@ -14,13 +14,17 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import REGION_STATES, state_region_sql
+from starmart.operators.compare import table_changes
+from starmart.operators.merge import require_unique
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
+from starmart.plans.constraints import constraint_violations, require_constraints
 from starmart.session import shared_dir
 from starmart.sources.store import TableStore
 from starmart.sources.tables import Sources, read_sources
@@ -34,6 +38,16 @@ FACT_TABLE = "fact_order_item"
 WAREHOUSE_DATABASE = "dw"
 FULFILLMENT_TABLE = "fact_order_fulfillment"
 LOADED_TABLES = DIMENSION_TABLES + [FACT_TABLE]
+# Columns by which rows of one table are the same row in a later load.
+ROW_KEYS = {
+    "dim_payment": ["payment_type"], "dim_order_status": ["order_status"], "dim_product": ["product_id"],
+    "dim_seller": ["seller_id"], "dim_customer": dims.CUSTOMER_VERSION_KEY, FACT_TABLE: ["order_id", "order_item_id"]}
+
+
+def publish_functions(spark: SparkSession, database: str = WAREHOUSE_DATABASE) -> None:
+    """Create the views' database and its function ``state_region``, replacing an older one."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/starmart/{database}.db'")
+    spark.sql(f"CREATE OR REPLACE FUNCTION {database}.state_region(state STRING) RETURNS STRING RETURN {state_region_sql('state')}")
 
 
 class FactGrainError(ValueError):
@@ -75,6 +89,10 @@ class Warehouse:
             self.store.write("dim_date", dims.build_dim_date(self.spark).coalesce(1))
         return self.store.read("dim_date")
 
+    def constrained_tables(self) -> dict[str, DataFrame]:
+        """The tables of a full load and the calendar, by name."""
+        return {t: self.store.read(t) for t in ["dim_date", *LOADED_TABLES]}
+
     def is_loaded(self) -> bool:
         return all(self.store.has(t) for t in LOADED_TABLES)
 
@@ -178,16 +196,20 @@ class Warehouse:
     def full_load(self, sources: Sources, publish: bool = False) -> DataFrame:
         """Payment, status, product, seller and customer dimensions, then the fact.
 
-        Returns one row per written table with its row count (unknown rows
-        included).  ``publish`` points the SQL views at this warehouse."""
-        self.calendar()
-        self.load_dim_payment(sources)
-        self.load_dim_order_status(sources)
-        self.load_dim_product(sources)
-        centroids = self.centroids(sources)
-        self.load_dim_seller(sources, centroids)
-        self.load_dim_customer(sources, centroids)
-        self.load_fact(sources)
+        All tables become current together, after they have passed the
+        constraints they declare; a load that fails leaves every table as it
+        was.  Returns one row per written table with its row count (unknown
+        rows included).  ``publish`` points the SQL views at this warehouse."""
+        with self.store.together():
+            self.calendar()
+            self.load_dim_payment(sources)
+            self.load_dim_order_status(sources)
+            self.load_dim_product(sources)
+            centroids = self.centroids(sources)
+            self.load_dim_seller(sources, centroids)
+            self.load_dim_customer(sources, centroids)
+            self.load_fact(sources)
+            require_constraints(self.constrained_tables())
         if publish:
             self.publish()
         return self.row_counts()
@@ -198,10 +220,7 @@ class Warehouse:
         function ``<database>.state_region`` beside them.  Views are replaced
         after each load, so they always name committed files."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
-                  f"LOCATION '{shared_dir(spark)}/starmart/{database}.db'")
-        spark.sql(f"CREATE OR REPLACE FUNCTION {database}.state_region(state STRING) RETURNS STRING "
-                  f"RETURN {state_region_sql('state')}")
+        publish_functions(spark, database)
         names = []
         for table in sorted(self.store.versions()):
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS "
@@ -218,11 +237,32 @@ class Warehouse:
             out = out.unionByName(c)
         return self.spark.createDataFrame(out.collect(), "table_name string, row_count bigint")
 
+    def changes_since(self, versions: dict[str, int]) -> DataFrame:
+        """What changed in each loaded table since the given committed versions
+        (:meth:`TableStore.versions`): rows before and after, added, changed, removed."""
+        return reduce(DataFrame.unionByName, [
+            table_changes(self.store.staged(t, versions[t]), self.store.read(t), keys, t) for t, keys in ROW_KEYS.items()])
+
+    def compare_counts(self, expected: DataFrame) -> DataFrame:
+        """``expected`` (table_name, expected) with each table's actual row_count and the difference.
+
+        Unknown rows don't count; a table that isn't loaded has a NULL count."""
+        seeded = {"dim_payment": "payment_key", "dim_order_status": "status_key"}
+        counts = []
+        for t in LOADED_TABLES:
+            rows = self.table(t).where(F.col(seeded[t]) != dims.UNKNOWN_KEY) if t in seeded else self.table(t)
+            counts.append(rows.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+        return (expected.join(reduce(DataFrame.unionByName, counts), "table_name", "left")
+                .select("table_name", "row_count", F.col("expected").cast("bigint").alias("expected"),
+                        (F.col("row_count") - F.col("expected")).cast("bigint").alias("difference")))
+
     # -- lifecycle snapshot -----------------------------------------------------------
     def upsert_fulfillment(self, orders: DataFrame) -> DataFrame:
         """Upsert the order-lifecycle snapshot from order headers (its own job,
         outside the full load).  New statuses are first added to the status
-        dimension, so every status of the input has a key."""
+        dimension, so every status of the input has a key.  An order id held by
+        several rows stops the run before anything is written."""
+        require_unique(orders, ["order_id"], "order_headers")
         status = self.store.write("dim_order_status", dims.build_dim_order_status(
             orders, self.store.read_or_none("dim_order_status")))
         return self.store.write(FULFILLMENT_TABLE, facts.upsert_fulfillment(
@@ -352,6 +392,16 @@ def fact_order_fulfillment_upsert(spark: SparkSession, source_dir: str) -> DataF
     return wh.upsert_fulfillment(sources["order_headers"])
 
 
+def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every constraint of the warehouse tables with the number of rows or values that break it."""
+    sources = read_sources(spark, source_dir)
+    tables = loaded_warehouse(spark, source_dir).constrained_tables()
+    snapshot = Warehouse.for_sources(spark, sources, name="fulfillment")
+    if not snapshot.store.has(FULFILLMENT_TABLE):
+        snapshot.upsert_fulfillment(sources["order_headers"])
+    return constraint_violations(tables | {FULFILLMENT_TABLE: snapshot.table(FULFILLMENT_TABLE)})
+
+
 def dim_date_build(spark: SparkSession, source_dir: str | None = None) -> DataFrame:
     """The calendar dimension over its default range, with the unknown row."""
     return dims.build_dim_date(spark)
@@ -403,6 +453,15 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, f"{shared_dir(spark)}/starmart/runs/{label}-{uuid.uuid4().hex[:12]}")
 
 
+def second_load_changes(spark: SparkSession, first: Sources, second: Sources) -> DataFrame:
+    """Load ``first`` then ``second`` into one new warehouse and report what the second load changed."""
+    wh = fresh_warehouse(spark, "load-changes")
+    wh.full_load(first)
+    before = dict(wh.store.versions())
+    wh.full_load(second)
+    return wh.changes_since(before)
+
+
 class KeyDriftError(AssertionError):
     """A surrogate key changed between loads."""
 

@@ -8,10 +8,18 @@ write's own job commit.  A load that stops half-way leaves an uncommitted
 folder that the next attempt overwrites, and readers keep seeing the last
 committed version.  Markers are created through the Hadoop FileSystem of
 the path, so the same code works on HDFS, object stores and local disks.
+
+Several tables can become current at once (:meth:`TableStore.together`).
+Their markers ``<table>.<n>@<group>`` count only once ``@<group>`` exists,
+and creating that one file commits them all.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +56,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, int] | None = None
+        self._group: str | None = None
         self._fs = _FileSystem(spark, self.root)
 
     # -- commit list -------------------------------------------------------
@@ -58,9 +67,11 @@ class TableStore:
         """Latest committed version of every table (listed once, then tracked)."""
         if self._versions is None:
             found: dict[str, int] = {}
-            for name in self._fs.list_names(self._commits_path()):
-                table, _, version = name.rpartition(".")
-                if table and version.isdigit():
+            names = set(self._fs.list_names(self._commits_path()))
+            for name in names:
+                marker, _, group = name.partition("@")
+                table, _, version = marker.rpartition(".")
+                if table and version.isdigit() and (not group or f"@{group}" in names):
                     found[table] = max(found.get(table, 0), int(version))
             self._versions = found
         return self._versions
@@ -97,9 +108,31 @@ class TableStore:
         return version
 
     def commit(self, name: str, version: int) -> None:
-        self._fs.touch(f"{self._commits_path()}/{name}.{version}")
+        """Make a staged version current (inside ``together``, for this store only until the block ends)."""
+        group = f"@{self._group}" if self._group else ""
+        self._fs.touch(f"{self._commits_path()}/{name}.{version}{group}")
         self.versions()[name] = version
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Make all tables written in the block current at once when it ends.
+
+        If it fails, every table stays as it was.  Reads of this store inside
+        the block see the new versions, others see them after the block.  A
+        block inside another one joins it."""
+        if self._group:
+            yield
+            return
+        before, self._group = dict(self.versions()), uuid.uuid4().hex[:12]
+        try:
+            yield
+            self._fs.touch(f"{self._commits_path()}/@{self._group}")
+        except BaseException:
+            self._versions = before
+            raise
+        finally:
+            self._group = None
+
     def staged(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, version))
 
