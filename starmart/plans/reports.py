@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import UNKNOWN_DATE_KEY
 from starmart.functions.geo import great_circle_km
 from starmart.operators.ordered import nearest_rank_percentiles, value_ranks
 from starmart.operators.ranking import top_k
@@ -64,10 +65,6 @@ def revenue_rollup_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("level", *cols, "revenue", "items", "orders"))
 
 
-_ROLLUP_TAIL = """CAST(sum(price) AS DECIMAL(20,2)) AS revenue, count(*) AS items,
-       CAST(sum(is_first_item) AS BIGINT) AS orders"""
-
-
 def revenue_rollup_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, items and orders subtotalled along region > state > city."""
     cols = ["customer_region", "customer_state", "customer_city"]
@@ -313,7 +310,7 @@ def seller_customer_distance_freight(spark: SparkSession, source_dir: str) -> Da
                   & F.col("c_lat").isNotNull() & F.col("c_lng").isNotNull())
     dist = great_circle_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     fs = fs.withColumn("distance_km", dist).withColumn("band_km", _band(F.col("distance_km"), DISTANCE_BANDS_KM))
-    delivered = F.col("delivery_days").isNotNull()
+    delivered = F.col("delivered_date_key") != UNKNOWN_DATE_KEY
     late = F.when(delivered, F.when(F.col("delivery_delay_days") > 0, 1.0).otherwise(0.0))
     return fs.groupBy("band_km").agg(
         F.count(F.lit(1)).alias("items"), F.avg("distance_km").alias("avg_distance_km"),
