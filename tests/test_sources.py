@@ -1,9 +1,10 @@
 """Source connectors on small made-up files and tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.sources import csv as csv_source
-from starmart.sources.jdbc import hex_key_predicates
+from starmart.sources.jdbc import append_delivery, hex_key_predicates
 from starmart.sources.staging import SchemaConformError, stage
 from starmart.sources.store import TableStore
 from tests.cases import customer, sources
@@ -61,3 +62,36 @@ def test_hex_predicates_cover_every_key_once():
                     hits += 1
             assert hits == 1, (ranges, k)
         assert preds[-1] == '"k" IS NULL'
+
+
+def test_damaged_records_are_set_aside(spark, tmp_path):
+    # Made-up files: short, long and unconvertible records between good ones with quotes, commas and line breaks.
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\n"
+    good = 'r1,o1,5,"a ""b"", c","two\nlines, of text",2018-01-01 00:00:00,2018-01-02 10:00:00\nr2,o2,,,"",,\n'
+    bad = 'r3,o3\nr4,o4,n/a,"x,\ny",,,\nr5,o5,1,a,b,2018-01-01 00:00:00,soon\nr6,o6,1,a,b,,,extra\n'
+    (tmp_path / "reviews.csv").write_text(header + good + bad)
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):  # a rerun replaces both tables
+        got = csv_source.load_flat_files_with_rejects(spark, {"reviews": str(tmp_path / "reviews.csv")}, store)
+        assert sorted(tuple(r)[1:4] for r in got.collect()) == [
+            ("r3", "missing_fields", "review_score"), ("r4", "unconvertible", "review_score"),
+            ("r5", "unconvertible", "review_answer_timestamp"), ("r6", "surplus_fields", None)]
+        staged = {r.review_id: r for r in store.read("reviews").collect()}
+        assert set(staged) == {"r1", "r2"} and staged["r1"].review_comment_message == "two\nlines, of text"
+        assert (staged["r2"].review_score, staged["r2"].review_comment_title, staged["r2"].review_comment_message) == (None, None, "")
+    assert store.read("reviews_rejects").where("first_field = 'r4'").first().record == 'r4,o4,n/a,"x,\ny",,,'
+
+
+def test_a_delivery_is_appended_once_and_whole(spark):
+    # Made-up rows in a database that only this process sees; the first attempt stops in its last task.
+    url, props = "jdbc:derby:memory:appendtest;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    types = "name VARCHAR(20)"
+    rows = spark.range(0, 100, 1, 4).select(F.concat(F.lit("n"), "id").alias("name"), F.when(F.col("id") != 7, F.col("id")).alias("id"))
+    read = lambda: spark.read.jdbc(url, "things", properties=props)
+    assert append_delivery(rows.limit(3), url, "things", "monday", props, types)
+    stopped = rows.withColumn("name", F.when(F.col("id") == 99, F.raise_error(F.lit("made-up stop"))).otherwise(F.col("name")))
+    with pytest.raises(Exception, match="made-up stop"):
+        append_delivery(stopped, url, "things", "tuesday", props, types)
+    assert read().count() == 3
+    assert append_delivery(rows, url, "things", "tuesday", props, types) and not append_delivery(rows, url, "things", "tuesday", props, types)
+    assert read().count() == 103 and read().where("ID is null").count() == 1
