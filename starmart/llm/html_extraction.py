@@ -3,10 +3,13 @@
 Pages of one host share a template.  Their block structure is written as a
 token stream, in which adjacent repeats fold into repeated groups.  Streams of
 the same host are aligned one after another: what all share stays, what only
-some have becomes optional, and texts that differ are slots.  Texts that stay the
-same from page to page belong to the template and are left out.  The result, a
+some have becomes optional, and texts that differ are slots.  The result, a
 union-free regular expression, is the host's wrapper; it tells which element
 holds the article, also for pages whose own structure says little.
+
+Everything in an ``article`` or ``main`` element is article, however many pages
+share it.  Elsewhere, texts that stay the same from page to page belong to the
+template, unless they stand in one element with texts that differ.
 """
 
 from __future__ import annotations
@@ -38,22 +41,37 @@ AROUND_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: First or last parts of class names that tell about a page's layout, as in no-sidebar or comments-open.
+LAYOUT = frozenset("no with without has hide open closed on off enabled disabled".split())
 ARTICLE = frozenset("article main".split())
+#: Elements that hold a piece of text rather than a part of the page.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tr td th figure figcaption hr".split())
 #: Longest group of tokens that folds when it repeats; longer groups stay written out.
 LONGEST_GROUP = 24
 
 
 def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's label in a path, and whether it surrounds articles."""
+    """An element's label in a path, and whether its names say that it surrounds articles."""
     words = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
-    parts = set(re.split(r"[^a-z]+", words)) if words else set()
-    return name + ("." + words if words else ""), name in AROUND or bool(parts & AROUND_NAMES)
-
-
-def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page outside menus, adverts and the like, each with the path of its elements."""
-    stack: list[tuple[str, str, bool]] = []
+    around = False
+    for word in words.split():
+        parts = re.split(r"[^a-z]+", word)
+        if name in ARTICLE:  # an article about comments is no comment
+            around |= word in AROUND_NAMES
+        elif name != "body" and parts[0] not in LAYOUT and parts[-1] not in LAYOUT:
+            around |= bool(AROUND_NAMES.intersection(parts))
+    return name + ("." + words if words else ""), around
+
+
+def read_blocks(page: str, first_article: bool = False) -> list[tuple[tuple[str, ...], str]]:
+    """The text blocks of a page outside menus, adverts and the like, each with the path of its elements.
+
+    Names of elements never hide most of a page: if articles inside such
+    elements have more text than the rest, the first one counts as article
+    (``first_article``), whatever the names of what holds it."""
+    stack: list[tuple[str, str, str]] = []  # name, label, and why it is left out: its element, its names, or not at all
     blocks, text, at = [], [], 0
+    articles = hidden_text = 0
 
     def close_block() -> None:
         if text:
@@ -62,9 +80,11 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             text.clear()
 
     for token in TOKEN.finditer(page):
-        hidden = bool(stack) and stack[-1][2]
+        hidden = stack[-1][2] if stack else ""
         if token.start() > at and not hidden:
             text.append(page[at:token.start()])
+        elif hidden == "names" and any(s[0] in ARTICLE for s in stack):
+            hidden_text += token.start() - at
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
@@ -84,13 +104,22 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 if not token[2] and stack[depth][0] not in INLINE and stack[depth][0] not in CLOSES_ITSELF:
                     break
         if not token[2]:
-            label, around = _element(name, token[4])
+            label, named = _element(name, token[4])
             inside = any(s[0] in ARTICLE for s in stack)
-            around = around or name == "header" and not inside
-            stack.append((name, label, around or bool(stack) and stack[-1][2]))
+            left_out = stack[-1][2] if stack else ""
+            if name in AROUND or name == "header" and not inside:
+                left_out = "element"
+            elif first_article and name in ARTICLE and not articles and left_out != "element":
+                left_out = ""
+            elif named:
+                left_out = left_out or "names"
+            articles += name in ARTICLE and not left_out
+            stack.append((name, label, left_out))
     if at < len(page) and not (stack and stack[-1][2]):
         text.append(page[at:])
     close_block()
+    if not first_article and hidden_text > sum(len(block) for _, block in blocks):
+        return read_blocks(page, True)
     return blocks
 
 
@@ -149,7 +178,27 @@ def article_path(wrapper: list) -> tuple[str, ...]:
     for path in paths:
         same = [a == b for a, b in zip(common, path)]
         common = common[:same.index(False) if False in same else len(same)]
-    return common
+    return _holder(common)
+
+
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The element that holds a text with others around it."""
+    while path and path[-1].split(".")[0] in TEXT_ELEMENTS:
+        path = path[:-1]
+    return path
+
+
+def _is_article(path: tuple[str, ...]) -> bool:
+    return bool(path) and (path[-1].split(".")[0] in ARTICLE or path[-1].endswith(".main"))
+
+
+def _without_template(blocks: list[tuple[tuple[str, ...], str]], template: Collection[str]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks without those of the template that stand in no element with a text of the page's own."""
+    constant = set(template)
+    own = {_holder(path) for path, text in blocks if _mark(path, text) not in constant}
+    whole = {path for path in own if path and path[-1].split(".")[0] not in ("html", "body")}
+    near = lambda path: _holder(path) in own or any(path[:k] in whole for k in range(1, len(path)))
+    return [block for block in blocks if not own or _mark(*block) not in constant or near(block[0])]
 
 
 def _stream(paths: list[tuple[str, ...]]) -> list:
@@ -217,17 +266,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None, article: str | None, template: Collection[str] | None = None) -> str:
     """The blocks of a page inside its host's article element, or inside its own if it lacks that element.
 
-    Texts of the host's template are left out.
+    Texts of the host's template are left out, but for those in an article element.
     """
     blocks = read_blocks(page or "")
-    if template is not None and len(template):
-        constant = set(template)
-        blocks = [block for block in blocks if _mark(*block) not in constant]
-    for path in (tuple(json.loads(article)) if article else (), article_path(_stream([path for path, _ in blocks]))):
-        found = [text for at, text in blocks if at[:len(path)] == path]
+    rest = _without_template(blocks, template) if template is not None and len(template) else blocks
+    for path in (tuple(json.loads(article)) if article else (), article_path(_stream([path for path, _ in rest]))):
+        found = [text for at, text in (blocks if _is_article(path) else rest) if at[:len(path)] == path]
         if path and found:
             return "\n".join(found)
-    return "\n".join(text for _, text in blocks)
+    return "\n".join(text for _, text in rest)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
