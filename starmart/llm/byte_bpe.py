@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import duckdb
 import numpy as np
@@ -30,8 +31,8 @@ COMMON_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\
 UNCOMMON = re.compile("[\x1c-\x1f\x85²³¹¼½¾ɐ-\U0010ffff]")
 #: Encoded pieces that a worker keeps for its next texts.
 KEPT_PIECES = 600_000
-#: Longer pieces contract all occurrences of their lowest pair in one round, which gives the
-#: same tokens (a merge never makes a pair of lower rank) in far fewer rounds.
+#: Longer pieces would need a round of the query for each contraction; they contract the same
+#: pairs in the same order from a queue, in memory that grows with the piece alone.
 LONG_PIECE = 64
 
 _LEFTMOST = """
@@ -46,23 +47,10 @@ SELECT word, pos, token, step FROM (
     JOIN merges ON first = token AND second = following GROUP BY word) b USING (word))
 WHERE pos <> gone"""
 
-_ALL_LOWEST = """
-SELECT word, pos, CASE WHEN taken THEN lowest ELSE token END, step + 1 FROM (
-  SELECT *, lag(taken, 1, false) OVER (PARTITION BY word ORDER BY pos) AS gone FROM (
-    SELECT *, coalesce(merged = lowest, false) AND (place - coalesce(
-                max(CASE WHEN merged = lowest THEN NULL ELSE place END)
-                OVER (PARTITION BY word ORDER BY pos ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS taken
-    FROM (SELECT s.*, merged, min(merged) OVER (PARTITION BY word) AS lowest
-          FROM (SELECT *, lead(token) OVER w AS following, row_number() OVER w AS place
-                FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)) s
-          LEFT JOIN merges ON first = token AND second = following)
-    WHERE lowest IS NOT NULL))
-WHERE NOT gone"""
-
 _ENCODE = """
 WITH RECURSIVE state AS (
   SELECT word, pos, token, 0 AS step FROM pieces
-  UNION ALL {round}
+  UNION ALL """ + _LEFTMOST + """
 ), last AS (SELECT word, max(step) AS step FROM state GROUP BY word)
 SELECT string_agg(token, ',' ORDER BY pos) AS ids, string_agg(letters, '' ORDER BY pos) AS letters
 FROM state JOIN last USING (word, step) JOIN vocabulary USING (token)
@@ -75,6 +63,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def contract(tokens: list[int], merges: dict[tuple[int, int], int]) -> list[int]:
+    """Contract the leftmost pair of lowest rank until no pair merges."""
+    size = len(tokens)
+    tokens, after, before = list(tokens), list(range(1, size + 1)), list(range(-1, size - 1))
+    waiting = []
+
+    def offer(at: int) -> None:
+        if at >= 0 and after[at] < size:
+            merged = merges.get((tokens[at], tokens[after[at]]))
+            if merged is not None:
+                heappush(waiting, merged << 32 | at)
+
+    for at in range(size):
+        offer(at)
+    while waiting:
+        merged, at = divmod(heappop(waiting), 1 << 32)
+        if tokens[at] < 0 or after[at] >= size or merges.get((tokens[at], tokens[after[at]])) != merged:
+            continue  # one of the two has merged with another since
+        gone = after[at]
+        tokens[at], tokens[gone], after[at] = merged, -1, after[gone]
+        if after[at] < size:
+            before[after[at]] = at
+        offer(before[at])
+        offer(at)
+    return [t for t in tokens if t >= 0]
+
+
 class ByteBPE:
     """Encoder and decoder of one worker; its DuckDB tables live in memory."""
 
@@ -92,15 +107,17 @@ class ByteBPE:
             self.base.register("given", pa.table(columns))
             self.base.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.merges = {(a, b): m for a, b, m in merges}
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.known: dict[str, tuple[str, bytes]] = {}
 
-    def _encode(self, pieces: list[str], contraction: str) -> None:
+    def _encode(self, pieces: list[str]) -> None:
         raw = [p.encode() for p in pieces]
         data = np.frombuffer(b"".join(raw), np.uint8)
         self.base.register("pieces", pa.table({
             "word": np.repeat(np.arange(len(raw), dtype=np.int32), np.fromiter(map(len, raw), np.int64, len(raw))),
             "pos": np.arange(len(data), dtype=np.int32), "token": self.byte_tokens[data]}))
-        found = self.base.sql(_ENCODE.format(round=contraction)).to_arrow_table()
+        found = self.base.sql(_ENCODE).to_arrow_table()
         letters = [x.encode("latin-1") for x in found.column("letters").to_pylist()]
         self.known.update(zip(pieces, zip(found.column("ids").to_pylist(), letters)))
 
@@ -111,10 +128,11 @@ class ByteBPE:
         new = [p for p in pieces if p not in self.known]
         short = [p for p in new if len(p) <= LONG_PIECE]
         for start in range(0, len(short), 50_000):
-            self._encode(short[start:start + 50_000], _LEFTMOST)
+            self._encode(short[start:start + 50_000])
         for piece in new:
             if len(piece) > LONG_PIECE:
-                self._encode([piece], _ALL_LOWEST)
+                ids = contract(self.byte_tokens[np.frombuffer(piece.encode(), np.uint8)].tolist(), self.merges)
+                self.known[piece] = ",".join(map(str, ids)), b"".join([self.bytes_of[i] for i in ids])
 
     def encode_texts(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """The comma-joined ids of each text, and the bytes that they decode to."""
