@@ -78,12 +78,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     occurrence of a benchmark window), ``n_items`` and ``items_sha256`` (of the
     sorted, comma-joined item ids) and ``contaminated``.  Items of fewer than
     ten words are one window; items and documents without words match nothing.
-    Rows that repeat a document, id included, are each judged by the id's words
-    together; a NULL id matches nothing.
+    Each row is judged by its own text, also if its id is NULL or another row's.
     """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))  # rows with the same id and text match alike
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     short = [r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect()]
-    texts = documents.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
+    texts = documents.select(row.alias("doc_id"), _words(F.col("text")).alias("words"))
     found = find_windows(texts, items.where(F.size("words") >= WINDOW_WORDS), WINDOW_WORDS)
     for length in sorted(short):
         found = found.unionByName(find_windows(texts, items.where(F.size("words") == length), length))
@@ -93,8 +93,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
            .groupBy("doc_id").agg(F.count("*").alias("n_hit"),
                                   F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids")))
     ids = F.coalesce(F.col("item_ids"), F.array().cast(found.schema["item_ids"].dataType))
-    return (documents.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
-            .join(hit, "doc_id", "left")
+    return (documents.select("doc_id", row.alias("row"), F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+            .join(hit.withColumnRenamed("doc_id", "row"), "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.size(ids).cast("long").alias("n_items"),
                     F.sha2(F.array_join(F.sort_array(ids.cast("array<string>")), ","), 256).alias("items_sha256"),
