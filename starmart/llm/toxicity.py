@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.batches import TextBatch, text_slices
+from starmart.session import shared_dir
 
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -69,27 +70,50 @@ def _log_toxic(scores: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0.0, -scores)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
-    """Fit the sentence model to document labels; ``weight`` counts each document that often."""
-    _, features, first, row = _sentences(texts)
-    docs = len(toxic)
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(features))) * features.shape[1])
-    used, number = np.unique(features, return_inverse=True)
-    number = number.ravel()
-    pairs = np.unique(number * max(docs, 1) + row[sentence])
-    spread = np.bincount(pairs // max(docs, 1), minlength=len(used))
-    among_toxic = np.bincount(pairs // max(docs, 1), toxic[pairs % max(docs, 1)], minlength=len(used))
-    share = toxic.mean() if docs else 0.0
-    telling = (among_toxic - spread * share) ** 2 >= LEAST_SURPRISE**2 * spread * share * (1 - share)
-    common = telling & (spread >= max(LEAST_DOCUMENTS, docs // 200))
-    kept = common[number]
-    number, sentence, used = (np.cumsum(common) - 1)[number[kept]], sentence[kept], used[common]
+def _sentence_features(sample: DataFrame) -> DataFrame:
+    """toxic, and the features of each document of (text, toxic) by sentence."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            _, features, first, row = _sentences(batch.column("text"))
+            ends = np.append(first, len(features)) * features.shape[1]
+            sentences = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features.ravel().astype(np.int32)))
+            by_row = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            yield pa.record_batch([batch.column("toxic").cast(pa.int32()), pa.ListArray.from_arrays(pa.array(by_row, pa.int32()), sentences)],
+                                  ["toxic", "sentences"])
+
+    return sample.select("text", "toxic").mapInArrow(read, "toxic int, sentences array<array<int>>")
+
+
+def _telling_features(documents: DataFrame, docs: int, share: float) -> np.ndarray:
+    """Features whose documents are toxic more often or less often than others, by number."""
+    spread, surprise = F.col("spread"), F.col("among_toxic") - F.col("spread") * share
+    counts = documents.select("toxic", F.explode(F.array_distinct(F.flatten("sentences"))).alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("spread"), F.sum("toxic").alias("among_toxic"))
+    telling = surprise * surprise >= LEAST_SURPRISE**2 * share * (1 - share) * spread
+    found = counts.where(telling & (spread >= max(LEAST_DOCUMENTS, docs // 200))).select("feature").toArrow()
+    return np.sort(found.column("feature").to_numpy())
+
+
+def fit(documents: pa.Table, used: np.ndarray, sizes: dict[int, int]) -> ToxicityModel:
+    """Fit the sentence model to document labels.
+
+    ``documents`` has toxic and the ``used`` features of each sentence;
+    ``sizes`` has the number of labels of each class, by which it weighs."""
+    toxic = documents.column("toxic").to_numpy() == 1
+    nested = documents.column("sentences").combine_chunks()
+    if not toxic.any():
+        return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -40.0)
+    sentences = nested.flatten()
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), nested.value_lengths().to_numpy())
+    sentence = np.repeat(np.arange(len(row), dtype=np.int32), sentences.value_lengths().to_numpy())
+    number = np.searchsorted(used, sentences.flatten().to_numpy()).astype(np.int32)
+    weight = np.where(toxic, max(1.0, sizes[1] / max(1, toxic.sum())), max(1.0, sizes[0] / max(1, (~toxic).sum())))
     w = np.zeros(len(used) + 1)
     w[-1] = -5.0
     mean, square = np.zeros(len(w)), np.zeros(len(w))
-    for k in range(1, ROUNDS + 1 if len(first) else 0):
-        logits = np.bincount(sentence, w[number], minlength=len(first)) + w[-1]
-        clean = np.exp(np.bincount(row, _log_clean(logits), minlength=docs))
+    for k in range(1, ROUNDS + 1 if len(row) else 0):
+        logits = np.bincount(sentence, w[number], minlength=len(row)) + w[-1]
+        clean = np.exp(np.bincount(row, _log_clean(logits), minlength=len(toxic)))
         share = np.where(toxic, clean / np.maximum(1 - clean, 1e-6), -1.0) * weight
         slope = share[row] * np.exp(_log_toxic(logits))
         step = np.append(np.bincount(number, slope[sentence], minlength=len(used)) - DECAY * w[:-1], slope.sum())
@@ -103,18 +127,33 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel
 def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class, chosen by a hash of their id.
 
-    Labels that are NULL or belong to no document are ignored.  Each class
-    weighs as much as it does among all labels.  Without labels every
-    document gets the same low score.
+    Labels that are NULL or belong to no document are ignored, and repeated
+    labels count once.  Each class weighs as much as it does among all labels.
+    Without toxic labels every document scores 0, or nearly.  Executors read the
+    texts; only the numbers of telling features reach the driver.
     """
-    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null").distinct()
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
-    sizes = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
-    toxic = sample.column("toxic").to_numpy() == 1
-    weight = np.array([max(1.0, sizes.get(int(t), 0) / per_class) for t in toxic])
-    return fit(pa.array(sample.column("text").to_pylist(), pa.large_string()), toxic, weight)
+    shared_dir(documents.sparkSession)
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")).distinct()
+    sizes = {0: 0, 1: 0} | {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    first = lambda kind: labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    chosen = F.broadcast(first(0).unionAll(first(1)))  # twice per_class rows at most
+    sample = _sentence_features(documents.select("doc_id", "text").join(chosen, "doc_id")).checkpoint()
+    found = sample.agg(F.count("*").alias("docs"), F.avg("toxic").alias("share")).first()
+    used = _telling_features(sample, found["docs"], found["share"] or 0.0)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nested = batch.column("sentences")
+            sentences = nested.flatten()
+            features = sentences.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(used, features), max(len(used) - 1, 0))
+            kept = used[place] == features if len(used) else np.zeros(len(features), bool)
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sentences.value_lengths().to_numpy())])]
+            rows = np.concatenate([[0], np.cumsum(nested.value_lengths().to_numpy())])
+            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(features[kept]))
+            yield pa.record_batch([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(rows, pa.int32()), left)], ["toxic", "sentences"])
+
+    return fit(sample.mapInArrow(keep, sample.schema).toArrow(), used, sizes)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
