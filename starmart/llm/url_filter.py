@@ -3,7 +3,8 @@
 Host names run words together, so a unigram Viterbi search splits each name
 into its likeliest words, by how often these stand in the texts of the pages.  A
 multinomial naive Bayes model then scores the words of host and path; it is
-counted on the URLs that a rule decides.  All words stay in tables, however many.
+counted on the URLs that a rule decides, without the words that the rules test:
+these would only repeat the rules.  All words stay in tables, however many.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
     if "html" not in pages.columns:
         pages = pages.withColumn("html", F.lit(None).cast("string"))
     urls = apply_rules(split_urls(pages.select("page_id", "url")), rules)
-    urls = urls.withColumn("names", _words(F.concat_ws("/", "host", "path")))
+    tested = F.array_distinct(_words(F.lit("/".join(host + path for _, host, path in rules))))
+    urls = urls.withColumn("names", F.filter(_words(F.concat_ws("/", "host", "path")), lambda name: ~F.array_contains(tested, name)))
     addresses = urls.groupBy("names", "rule_verdict").agg(F.count("*").alias("n")).checkpoint()
     named = addresses.select("*", F.explode("names").alias("name"))
     split = split_names(named.select("name").distinct(), pages).checkpoint()
