@@ -36,8 +36,9 @@ STEPS = 6
 PARENT_WEIGHT = 25
 #: Added to the least variance of the corpus, over its number of documents: a few texts tell little about others.
 FEW_TEXTS = 10
-#: Squared distance beyond which a document is an outlier: chi-square with four
-#: degrees of freedom exceeds it with a probability of about 1e-9.
+#: Squared distance beyond which a document is an outlier.  The scatter is that of a group's
+#: central half, about 2.1 times smaller than the whole group's, so bell-shaped statistics of
+#: four dimensions exceed it with a probability of about 1e-4.
 MAX_DISTANCE = 48.0
 
 _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
