@@ -264,11 +264,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, article: str | None, template: Collection[str] | None = None) -> str:
-    """The blocks of a page inside its host's article element, or inside its own if it lacks that element.
+    """The main text of a page, given its host's article element and template."""
+    return choose_text(read_blocks(page or ""), article, template)
+
+
+def choose_text(blocks: list[tuple[tuple[str, ...], str]], article: str | None, template: Collection[str] | None) -> str:
+    """The blocks inside the host's article element, or inside the page's own if it lacks that element.
 
     Texts of the host's template are left out, but for those in an article element.
     """
-    blocks = read_blocks(page or "")
     rest = _without_template(blocks, template) if template is not None and len(template) else blocks
     for path in (tuple(json.loads(article)) if article else (), article_path(_stream([path for path, _ in rest]))):
         found = [text for at, text in (blocks if _is_article(path) else rest) if at[:len(path)] == path]
@@ -277,6 +281,19 @@ def main_text(page: str | None, article: str | None, template: Collection[str] |
     return "\n".join(text for _, text in rest)
 
 
+def pack_blocks(page: str | None) -> str:
+    """The blocks of a page as text, each path once."""
+    places: dict[tuple[str, ...], int] = {}
+    blocks = [(places.setdefault(path, len(places)), text) for path, text in read_blocks(page or "")]
+    return json.dumps([list(places), blocks], ensure_ascii=False)
+
+
+def _choose_packed(packed: str, article: str | None, template: Collection[str] | None) -> str:
+    paths, blocks = json.loads(packed)
+    paths = [tuple(path) for path in paths]
+    return choose_text([(paths[place], text) for place, text in blocks], article, template)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of each row of (page_id, url, html).
 
@@ -286,8 +303,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     shared_dir(pages.sparkSession)
     located = split_urls(pages.select("page_id", "url", "html"))
     wrappers = infer_wrappers(located)
-    text = F.pandas_udf(lambda *columns: pd.Series(map(main_text, *columns), dtype=object), "string")
-    return (located.join(wrappers, "host", "left").select("page_id", "url", text("html", "article", "template").alias("text"))
+    pack = F.pandas_udf(lambda page: page.map(pack_blocks), "string")
+    text = F.pandas_udf(lambda *columns: pd.Series(map(_choose_packed, *columns), dtype=object), "string")
+    packed = located.select("page_id", "url", "host", pack("html").alias("blocks"))  # so the join moves texts, not markup
+    return (packed.join(wrappers, "host", "left").select("page_id", "url", text("blocks", "article", "template").alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
 
 
