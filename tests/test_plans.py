@@ -3,6 +3,7 @@ filters and pruned scans, map-side limits for top-k per group."""
 
 from starmart.plans import load, reports
 from starmart.plans.marts import delivery_view
+from starmart.sources.tables import read_sources
 from tests.helpers import data_dir
 
 
@@ -13,7 +14,6 @@ def _plan(df) -> str:
 def test_fact_build_stays_in_the_jvm(spark):
     folder = data_dir("sf0.01")
     wh = load.loaded_warehouse(spark, folder)
-    from starmart.sources.tables import read_sources
     src = read_sources(spark, folder)
     plan = _plan(wh.build_fact(wh.checked_items(src), src))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -51,3 +51,9 @@ def test_reports_join_only_the_dimensions_they_use(spark):
     full = _plan(delivery_view(wh))
     for used in ("customer_key", "seller_key", "product_key", "date_key"):
         assert used in full
+
+
+def test_items_are_dealt_out_before_they_are_sorted(spark):
+    wh = load.loaded_warehouse(spark, data_dir("sf0.01"))
+    plan = _plan(wh.checked_items(read_sources(spark, data_dir("sf0.01"))))  # the last step stands first
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
