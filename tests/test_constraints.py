@@ -82,3 +82,9 @@ def test_table_changes_tell_nulls_apart(spark):
     after = spark.createDataFrame([(1, "a", None), (2, "x", "y"), (None, "n", "m"), (5, "g", "g")], "k int, a string, b string")
     assert tuple(table_changes(before, after, ["k"], "t").first()) == ("t", 4, 4, 1, 2, 1)
     assert tuple(table_changes(before.where("false"), before, ["k"], "t").first()) == ("t", 0, 4, 4, 0, 0)
+
+
+def test_check_groups_the_values_once(spark):
+    tables = {t: spark.createDataFrame([], WAREHOUSE_TABLES[t].columns) for t in ("dim_product", "dim_seller")}
+    plan = constraint_violations(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [family") == 2 and "LeftAnti" not in plan
