@@ -27,6 +27,7 @@ from starmart.plans import facts
 from starmart.plans.dimensions import product_rows, zip_centroids
 from starmart.plans.load import loaded_warehouse
 from starmart.plans.marts import sales_view
+from starmart.session import shared_dir
 from starmart.sources.tables import Sources, read_sources
 
 SEED = 7
@@ -241,26 +242,26 @@ SEGMENTS = 5
 def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying people clustered by recency, frequency, spend and location (k-means
     on standardised features).  Output: person, segment and the features."""
+    shared_dir(spark)  # make sure a reliable checkpoint folder is set
     src = read_sources(spark, source_dir, ["customers", "order_headers", "order_items", "geolocation"])
     centroids = zip_centroids(src["geolocation"]).select("zip_code_prefix", "latitude", "longitude")
     orders = (src["order_headers"].where(F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id", "order_purchase_timestamp"))
-    people = src["customers"].select("customer_id", "customer_unique_id",
-                                     F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+    persons = src["customers"].select("customer_id", "customer_unique_id",
+                                      F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
     spend = (src["order_items"].distinct().groupBy("order_id")
              .agg((F.coalesce(F.sum("price"), F.lit(0)) + F.coalesce(F.sum("freight_value"), F.lit(0)))
                   .cast("double").alias("amount")))
-    rows = orders.join(people, "customer_id").join(spend, "order_id")
+    rows = orders.join(persons, "customer_id").join(spend, "order_id")
     w = Window.partitionBy("customer_unique_id").orderBy(F.col("order_purchase_timestamp").desc(), "order_id")
-    latest_zip = (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                  .select("customer_unique_id", "zip_code_prefix"))
-    per_person = rows.groupBy("customer_unique_id").agg(
+    # Written once: the reference date, the scaler, k-means and the output all read it.
+    people = (rows.withColumn("_rn", F.row_number().over(w)).groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").cast("date").alias("last_date"),
-        F.count_distinct("order_id").alias("frequency"), F.sum("amount").alias("monetary"))
-    reference = per_person.agg(F.date_add(F.max("last_date"), 1)).first()[0]
-    feats = (per_person.join(latest_zip, "customer_unique_id")
-             .join(centroids, "zip_code_prefix", "left")
-             .withColumn("recency_days", F.datediff(F.lit(reference), F.col("last_date")))
+        F.count_distinct("order_id").alias("frequency"), F.sum("amount").alias("monetary"),
+        F.max(F.when(F.col("_rn") == 1, F.col("zip_code_prefix"))).alias("zip_code_prefix"))
+        .join(centroids, "zip_code_prefix", "left").checkpoint(eager=True))
+    reference = people.agg(F.date_add(F.max("last_date"), 1)).first()[0]
+    feats = (people.withColumn("recency_days", F.datediff(F.lit(reference), F.col("last_date")))
              .withColumn("log_monetary", F.log1p("monetary"))
              .fillna(0.0, subset=["latitude", "longitude"]))
     cols = ["recency_days", "frequency", "log_monetary", "latitude", "longitude"]

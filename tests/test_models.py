@@ -51,3 +51,8 @@ def test_forecast_covers_categories_for_the_next_month(spark):
     nxt = f"{year + month // 12}-{month % 12 + 1:02d}"
     assert months == {nxt}
     assert len(out) == sales.select("product_category").distinct().count()
+
+
+def test_segments_read_the_sources_once(spark):
+    seg = models.customer_kmeans_segments(spark, data_dir("sf0.001"))
+    assert "FileScan" not in seg._jdf.queryExecution().executedPlan().toString()
