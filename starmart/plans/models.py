@@ -196,6 +196,8 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     # every labelled order is scored, also those that never reached the fact
     feats = labels.join(delivery_features(spark, source_dir), "order_id", "left")
     feats = feats.fillna(-1.0, subset=["delivery_days", "delay_days"]).fillna(0.0, subset=REVIEW_NUMERIC)
+    # Written once: every stage of the model and the scoring read it.
+    feats = feats.checkpoint(eager=True)
     model = Pipeline(stages=_indexers(REVIEW_CATEGORICAL) + [
         _assembler(REVIEW_NUMERIC, REVIEW_CATEGORICAL),
         RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=10, maxBins=128,

@@ -56,3 +56,8 @@ def test_forecast_covers_categories_for_the_next_month(spark):
 def test_segments_read_the_sources_once(spark):
     seg = models.customer_kmeans_segments(spark, data_dir("sf0.001"))
     assert "FileScan" not in seg._jdf.queryExecution().executedPlan().toString()
+
+
+def test_review_model_reads_the_sources_once(spark):
+    scores = models.review_score_model(spark, data_dir("sf0.001"))
+    assert "FileScan" not in scores._jdf.queryExecution().executedPlan().toString()
