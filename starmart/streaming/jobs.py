@@ -115,19 +115,27 @@ def stream_late_delivery_alerts(spark: SparkSession, landing: str, target: str,
 
 
 # -- low-score reviews ----------------------------------------------------------------------
-def low_score_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Reviews scored 1 or 2, once per (review, order), with the customer's state
-    and whether there is text to read.  Orders and customers are static
-    tables joined to the stream."""
-    state = (orders.select("order_id", "customer_id")
+def order_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """order_id with the upper-cased state of the order's customer."""
+    return (orders.select("order_id", "customer_id")
              .join(customers.select("customer_id", upper_code("customer_state").alias("customer_state")),
                    "customer_id").select("order_id", "customer_state"))
+
+
+def low_score_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reviews scored 1 or 2, once per (review, order), with the customer's state
+    and whether there is text to read."""
+    return route_low_scores(reviews, order_states(orders, customers))
+
+
+def route_low_scores(reviews: DataFrame, states: DataFrame) -> DataFrame:
+    """:func:`low_score_reviews` for given ``states`` (:func:`order_states`), a static table joined to the stream."""
     msg = F.col("review_comment_message")
     return (reviews.where(F.col("review_score").isin(1, 2))
             .select("review_id", "order_id", "review_score",
                     (msg.isNotNull() & ~is_whitespace_only(msg)).alias("has_message"))
             .dropDuplicates(["review_id", "order_id"])
-            .join(state, "order_id", "left")
+            .join(states, "order_id", "left")
             .select("review_id", "order_id", "review_score", "has_message", "customer_state"))
 
 
@@ -135,8 +143,10 @@ def stream_low_score_reviews(spark: SparkSession, landing: str, orders: DataFram
                              customers: DataFrame, target: str, checkpoint: str,
                              partitions: int | None = None) -> DataFrame:
     """Append each landed review scored 1 or 2 once, with state and text flag."""
+    # Written once per start: every micro-batch joins it, and orders need not meet customers again.
+    states = order_states(orders, customers).checkpoint(eager=True)
     with state_partitions(spark, partitions):
-        q = (low_score_reviews(read_landing(spark, landing, "reviews"), orders, customers)
+        q = (route_low_scores(read_landing(spark, landing, "reviews"), states)
              .writeStream.format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
