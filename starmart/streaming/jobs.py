@@ -194,8 +194,8 @@ def upsert_fulfillment_batch(batch: DataFrame, out_dir: str, buckets: int = SNAP
         target = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = merge_into(target, incoming, ["order_id"], facts.FULFILLMENT_UPDATES,
                         columns=facts.FULFILLMENT_COLUMNS)
-    merged = merged.withColumn(BUCKET, order_bucket(buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A merge into existing buckets is materialised, so they can be replaced; one task writes each bucket.
+    (merged.withColumn(BUCKET, order_bucket(buckets)).repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 

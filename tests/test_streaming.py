@@ -7,6 +7,14 @@ from starmart.streaming import jobs
 from tests.cases import customer, order, table
 
 
+def test_each_bucket_is_written_as_one_file(spark, tmp_path):
+    for ids in (["o1", "o2"], ["o2", "o3", "o4"]):
+        batch = table(spark, "order_headers", [order(i, "c", "2018-01-01 10:00:00") for i in ids])
+        jobs.upsert_fulfillment_batch(batch, str(tmp_path), buckets=1)
+    assert len(list((tmp_path / "snapshot" / "order_bucket=0").glob("*.parquet"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/snapshot").count() == 4
+
+
 def test_states_are_joined_before_the_stream_starts(spark, tmp_path, monkeypatch):
     review = {"review_id": "r", "order_id": "o", "review_score": 1}
     table(spark, "reviews", [review]).write.parquet(f"{tmp_path}/landing")
