@@ -29,8 +29,11 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: The same split for texts of common characters, for which the faster module has the same classes.
 COMMON_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 UNCOMMON = re.compile("[\x1c-\x1f\x85²³¹¼½¾ɐ-\U0010ffff]")
-#: Encoded pieces that a worker keeps for its next texts.
-KEPT_PIECES = 600_000
+#: Encoded pieces that a worker keeps for its next texts; beyond that only those stay that the next texts have.
+KEPT_PIECES = 150_000
+#: Pieces that one query encodes, and bytes of text that are split at once: several workers share an executor's memory.
+QUERY_PIECES = 10_000
+SPLIT_BYTES = 1 << 19
 #: Longer pieces would need a round of the query for each contraction; they contract the same
 #: pairs in the same order from a queue, in memory that grows with the piece alone.
 LONG_PIECE = 64
@@ -124,11 +127,11 @@ class ByteBPE:
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that are not known yet."""
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
         short = [p for p in new if len(p) <= LONG_PIECE]
-        for start in range(0, len(short), 50_000):
-            self._encode(short[start:start + 50_000])
+        for start in range(0, len(short), QUERY_PIECES):
+            self._encode(short[start:start + QUERY_PIECES])
         for piece in new:
             if len(piece) > LONG_PIECE:
                 ids = contract(self.byte_tokens[np.frombuffer(piece.encode(), np.uint8)].tolist(), self.merges)
@@ -169,7 +172,7 @@ def encode_documents(documents: DataFrame, path: str, keep: bool = False) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = _worker(name, shared.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SPLIT_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             counts, ids, hashes, decoded_hashes, decoded = [], [], [], [], []
             for joined, data in worker.encode_texts(texts):

@@ -23,3 +23,11 @@ def test_long_pieces_encode_alike(encoders, make):
     text = make(random.Random(4))
     ids, data = next(own.encode_texts([text]))
     assert ids == ",".join(map(str, reference.encode(text, disallowed_special=()))) and data == text.encode()
+
+
+def test_a_worker_keeps_a_bounded_number_of_pieces(encoders):
+    own, _ = encoders
+    for start in range(0, 400_000, 20_000):  # made-up words, each only once
+        texts = [" ".join(f"{n:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(start, start + 20_000))]
+        assert next(own.encode_texts(texts))[1] == texts[0].encode()
+    assert len(own.known) < 200_000
