@@ -32,32 +32,29 @@ UNCOMMON = re.compile("[\x1c-\x1f\x85²³¹¼½¾ɐ-\U0010ffff]")
 #: Encoded pieces that a worker keeps for its next texts; beyond that only those stay that the next texts have.
 KEPT_PIECES = 150_000
 #: Pieces that one query encodes, and bytes of text that are split at once: several workers share an executor's memory.
-QUERY_PIECES = 10_000
+#: Each query has a fixed cost, so the new pieces of one such stretch of text should mostly fit into one.
+QUERY_PIECES = 20_000
 SPLIT_BYTES = 1 << 19
 #: Longer pieces would need a round of the query for each contraction; they contract the same
 #: pairs in the same order from a queue, in memory that grows with the piece alone.
 LONG_PIECE = 64
 
-_LEFTMOST = """
-SELECT word, pos, token, step FROM (
-  SELECT s.word, s.pos, s.step + 1 AS step, b.gone,
-         CASE WHEN s.pos = b.at THEN b.merged ELSE s.token END AS token
-  FROM state s JOIN (
+#: Words whose tokens no longer merge are handed on as ``done`` once, and leave the following rounds.
+_ENCODE = """
+WITH RECURSIVE state AS (
+  SELECT word, pos, token, false AS done FROM pieces
+  UNION ALL
+  SELECT s.word, s.pos, CASE WHEN s.pos = b.at THEN b.merged ELSE s.token END AS token, b.word IS NULL AS done
+  FROM state s LEFT JOIN (
     SELECT word, min(merged) AS merged, arg_min(pos, (merged << 32) + pos) AS at,
            arg_min(after, (merged << 32) + pos) AS gone
     FROM (SELECT word, pos, token, lead(token) OVER w AS following, lead(pos) OVER w AS after
-          FROM state WINDOW w AS (PARTITION BY word ORDER BY pos))
-    JOIN merges ON first = token AND second = following GROUP BY word) b USING (word))
-WHERE pos <> gone"""
-
-_ENCODE = """
-WITH RECURSIVE state AS (
-  SELECT word, pos, token, 0 AS step FROM pieces
-  UNION ALL """ + _LEFTMOST + """
-), last AS (SELECT word, max(step) AS step FROM state GROUP BY word)
+          FROM state WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos))
+    JOIN merges ON first = token AND second = following GROUP BY word) b USING (word)
+  WHERE NOT s.done AND s.pos IS DISTINCT FROM b.gone
+)
 SELECT string_agg(token, ',' ORDER BY pos) AS ids, string_agg(letters, '' ORDER BY pos) AS letters
-FROM state JOIN last USING (word, step) JOIN vocabulary USING (token)
-GROUP BY word ORDER BY word"""
+FROM state JOIN vocabulary USING (token) WHERE done GROUP BY word ORDER BY word"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -31,3 +31,14 @@ def test_a_worker_keeps_a_bounded_number_of_pieces(encoders):
         texts = [" ".join(f"{n:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(start, start + 20_000))]
         assert next(own.encode_texts(texts))[1] == texts[0].encode()
     assert len(own.known) < 200_000
+
+
+def test_new_words_of_a_text_are_encoded_together(encoders, monkeypatch):
+    own, reference = encoders
+    queries, encode = [], own._encode
+    monkeypatch.setattr(own, "_encode", lambda pieces: (queries.append(len(pieces)), encode(pieces)))
+    rng = random.Random(7)  # made-up words of 1 to 12 letters, which need different numbers of merges
+    text = " ".join("".join(rng.choices("etaoinshrdluñ日", k=rng.randint(1, 12))) for _ in range(18_000))
+    ids, data = next(own.encode_texts([text]))
+    assert ids == ",".join(map(str, reference.encode(text, disallowed_special=()))) and data == text.encode()
+    assert len(queries) == 1 and queries[0] > 10_000
