@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 
 #: Bytes of text worked on at once; a single longer text is still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -11,8 +11,10 @@ exceeds the number of differing shingles; the rest are verified on their whole
 shingle sets.
 
 Cells that many documents share are not expanded into pairs.  Their members
-are compared with one of them, which joins groups of copies; only members
-that have too few rare cells, and are not joined yet, are compared further.
+are compared with one of them, which joins groups of copies.  Similar
+documents agree in more cells than one, so each may leave out as many of its
+most common cells as it has to spare, and still meets its partners in another;
+only members that are not joined yet are compared in the common cells that stay.
 Documents with equal shingle sets are one node throughout.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starmart.llm.batches import WHITE_SPACE, TextBatch, mix, pack_sorted, run_hashes, text_slices, unpack_sorted
 from starmart.operators.graph import component_roots
@@ -33,10 +35,12 @@ SHINGLE_WORDS = 5
 #: Sets up to this size are joined on their first shingles in hash order instead of cells,
 #: of which small sets would leave many empty.
 SMALL_SET = 40
+#: First shingles of a small set beyond those that must hold one of each partner's.
+SMALL_SPARE = 8
 #: A cell with more nodes is common; rarer ones are expanded into pairs.
 RARE = 6
 #: Text bytes whose cells a task gathers before it hands them on.
-GATHERED_BYTES = 32 << 20
+GATHERED_BYTES = 16 << 20
 FLAG_BITS = 22
 #: Fewest bits of the sketch that rules out candidates before their sets are read; larger sets have
 #: a power of two that is at least their size.
@@ -74,22 +78,47 @@ def _spare(differing: int) -> int:
     return 2 + differing // 4
 
 
+def _cell_groups(size: int) -> tuple[int, list[int]]:
+    """How many first shingles, and which sketches by size band, find the partners of a set of ``size``."""
+    first = min(size, size - -(-4 * size // 5) + 1 + SMALL_SPARE) if size * 4 <= SMALL_SET * 5 else 0
+    band = int(size - 1).bit_length()
+    return first, [] if size <= SMALL_SET else [band, band + 1] if 5 * size > 4 << band else [band]
+
+
+def _places(shingles: np.ndarray, band: int) -> np.ndarray:
+    """The cell of each shingle in the sketch of a size band; sorted like the shingles."""
+    differing = _most_differing(1 << band)
+    cells = differing + 1 + _spare(differing)
+    return (((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)).astype(np.int64)
+
+
 def sketch_cells(shingles: np.ndarray) -> np.ndarray:
-    """The join keys of one set: its filled sketch cells for each size band that it can have partners in."""
-    size, keys = len(shingles), []
-    if size * 4 <= SMALL_SET * 5:
-        keys.append(mix(shingles[:size - -(-4 * size // 5) + 1]))
-    if size > SMALL_SET:
-        band = int(size - 1).bit_length()
-        for b in (band, band + 1) if 5 * size > 4 << band else (band,):
-            differing = _most_differing(1 << b)
-            cells = differing + 1 + _spare(differing)
-            sketch = np.zeros(cells, np.uint64)
-            place = ((shingles >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
-            np.bitwise_xor.at(sketch, place.astype(np.int64), mix(shingles))
-            filled = np.flatnonzero(sketch)
-            keys.append(mix(sketch[filled] + mix((filled + (b << 40)).astype(np.uint64))))
-    return np.concatenate(keys) if keys else shingles[:0]
+    """The join keys of one set: its filled sketch cells for each size band that it can have partners in.
+
+    The lowest bit of a key tells which of the set's (at most two) groups of cells it belongs to.
+    """
+    first, bands = _cell_groups(len(shingles))
+    keys = [mix(shingles[:first]) | np.uint64(1)]
+    for band in bands:
+        places = _places(shingles, band)
+        starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        cells = np.bitwise_xor.reduceat(mix(shingles), starts)
+        keys.append(mix(cells + mix((places[starts] + (band << 40)).astype(np.uint64))) & ~np.uint64(1) | np.uint64(band & 1))
+    return np.concatenate(keys)
+
+
+def spare_cells(shingles: np.ndarray) -> tuple[int, int]:
+    """How many cells of each group, by the lowest bit of their keys, a set can leave out and still meet its partners."""
+    size, spare = len(shingles), [0, 0]
+    first, bands = _cell_groups(size)
+    if first:
+        spare[1] = first - (size - -(-4 * size // 5) + 1)
+    for band in bands:
+        places = _places(shingles, band)
+        filled = 1 + np.count_nonzero(places[1:] != places[:-1])
+        largest = min(5 * size // 4, 1 << band)  # of the set's partners in this band
+        spare[band & 1] = max(0, filled - (size + largest) // 9 - 1)
+    return spare[0], spare[1]
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -116,28 +145,31 @@ def parity_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def document_nodes(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node, sketch) of every row of (doc_id, text)."""
+    """(doc_id, n_shingles, node, sketch, spare_even, spare_odd) of every row of (doc_id, text)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            size, node, sketch = zip(*((len(s), int(_node(s)), parity_bits(s)) for s in shingle_sets(batch.column("text"))))
+            size, node, sketch, even, odd = zip(*((len(s), int(_node(s)), parity_bits(s), *spare_cells(s))
+                                                  for s in shingle_sets(batch.column("text"))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch)],
-                ["doc_id", "n_shingles", "node", "sketch"])
+                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch),
+                 pa.array(even, pa.int32()), pa.array(odd, pa.int32())],
+                ["doc_id", "n_shingles", "node", "sketch", "spare_even", "spare_odd"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long, sketch binary")
+    return documents.select("doc_id", "text").mapInArrow(
+        measure, f"doc_id {kind}, n_shingles long, node long, sketch binary, spare_even int, spare_odd int")
 
 
 def _cells(documents: DataFrame, parts: int) -> DataFrame:
-    """Packed (key, node) arrays of all cells, dealt to ``parts`` by key."""
+    """Packed (key, node) arrays of all cells, dealt to ``parts`` by the upper half of the key; the lower half travels."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, size = [], [], 0
 
         def packed() -> pa.RecordBatch:
             key, node = np.concatenate(keys), np.concatenate(nodes)
-            part = (key % np.uint64(parts)).astype(np.int64)
+            part = (((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
             order = np.lexsort((node, part))
-            key, node, part = key[order], node[order], part[order]
+            key, node, part = key[order].astype(np.uint32), node[order], part[order]
             cuts = np.searchsorted(part, np.arange(parts + 1))
             rows = []
             for p in range(parts):
@@ -162,9 +194,9 @@ def _cells(documents: DataFrame, parts: int) -> DataFrame:
 
 
 def _match_cells(cells: pa.Table) -> pa.Table:
-    """Pairs of nodes from rare cells and from the stars of common ones, and who is in which common cell."""
+    """Pairs of nodes from rare cells and from the stars of common ones, and who is in which common cell of what size."""
     read = lambda name, kind: np.frombuffer(b"".join(cells.column(name).to_pylist()), kind)
-    keys, nodes = read("keys", np.uint64), np.repeat(read("nodes", np.int64), read("counts", np.int32))
+    keys, nodes = read("keys", np.uint32), np.repeat(read("nodes", np.int64), read("counts", np.int32))
     order = np.argsort(keys)
     keys, nodes = keys[order], nodes[order]
     again = np.zeros(len(keys) + 1, bool)
@@ -183,7 +215,7 @@ def _match_cells(cells: pa.Table) -> pa.Table:
         same = np.flatnonzero((keys[gap:] == keys[:-gap]) & ~common[gap:])
         pairs.append(np.stack([nodes[same], nodes[same + gap]]))
     # The centre of a common cell is its node of lowest rank in an order that differs from cell to cell.
-    rank = mix(nodes.view(np.uint64) ^ mix(keys))
+    rank = mix(nodes.view(np.uint64) ^ mix(keys.astype(np.uint64)))
     where = np.flatnonzero(common)
     by_rank = where[np.lexsort((rank[where], keys[where]))]
     starts = np.flatnonzero(np.append(True, keys[by_rank][1:] != keys[by_rank][:-1]))[:len(by_rank)]
@@ -191,9 +223,10 @@ def _match_cells(cells: pa.Table) -> pa.Table:
     pairs.append(np.stack([np.minimum(centre, nodes[by_rank]), np.maximum(centre, nodes[by_rank])]))
     found = np.unique(np.concatenate(pairs, 1), axis=1)
     found = found[:, found[0] != found[1]]
-    members = np.stack([keys[where].view(np.int64), nodes[where]])
+    members = np.stack([cells.column("part")[0].as_py() << 32 | keys[where].astype(np.int64), nodes[where]])
     both = np.concatenate([found, members], 1)
-    return pa.table({"common": np.arange(both.shape[1]) >= found.shape[1], "a": both[0], "b": both[1]})
+    shares = np.concatenate([np.zeros(found.shape[1], np.int64), np.repeat(count, count)[where]])
+    return pa.table({"a": both[0], "b": both[1], "members": shares})
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -257,6 +290,32 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
+def _near_members(members: pa.Table) -> pa.Table:
+    """The pairs that share a cell but no component, and whose sizes and parity bits allow a similarity of 80 %.
+
+    Only these leave the task; members of one cell are compared one with the rest, so memory grows with their number alone.
+    """
+    cell, node, size, root = (members.column(c).to_numpy() for c in ("cell", "node", "n_shingles", "root"))
+    order = np.lexsort((size, cell))
+    cell, node, size, root = cell[order], node[order], size[order], root[order]
+    sketches = members.column("sketch").take(pa.array(order))
+    cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+    pairs = [np.zeros((2, 0), np.int64)]
+    for first, last in zip(cuts.tolist(), cuts[1:].tolist()):
+        bits = [np.frombuffer(s, np.uint64) for s in sketches[first:last].to_pylist()]
+        width = min(map(len, bits))
+        bits = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bits])
+        own, ends = slice(first, last), np.searchsorted(size[first:last], 5 * size[first:last] // 4, side="right")
+        nodes, sizes, roots = node[own], size[own], root[own]
+        for i, end in enumerate(ends.tolist()):
+            rest = i + 1 + np.flatnonzero(roots[i + 1:end] != roots[i])
+            distance = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
+            near = nodes[rest[9 * distance <= sizes[rest] + sizes[i]]]
+            pairs.append(np.stack([np.minimum(near, nodes[i]), np.maximum(near, nodes[i])]))
+    a, b = np.unique(np.concatenate(pairs, 1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose nodes are not in one component yet."""
     for side in ("a", "b"):
@@ -276,10 +335,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = document_nodes(documents).checkpoint()
-    matched = (_cells(documents, parts).groupBy("part").applyInArrow(_match_cells, "common boolean, a long, b long")
+    matched = (_cells(documents, parts).groupBy("part").applyInArrow(_match_cells, "a long, b long, members long")
                .checkpoint())
     sketches = nodes.dropDuplicates(["node"])
-    pairs = _plausible(matched.where("not common").select("a", "b").distinct(), sketches).checkpoint()
+    pairs = _plausible(matched.where("members = 0").select("a", "b").distinct(), sketches).checkpoint()
 
     sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("node"))).checkpoint()
     # One pair for each node first: most others then lie within a component and need no check.
@@ -288,28 +347,23 @@ def link_documents(documents: DataFrame) -> DataFrame:
     links = links.unionByName(_verified(_across(pairs.exceptAll(nearest), component_roots(links, "a", "b")), sets)).checkpoint()
     roots = component_roots(links, "a", "b")
 
-    # Members of common cells that are in different components: those with enough rare cells were
-    # compared there already; the others are compared with the members of the other components.
-    members = matched.where("common").select(F.col("a").alias("cell"), F.col("b").alias("node"))
-    sizes = nodes.select("node", "n_shingles").distinct()
-    band = F.ceil(F.log2(F.col("n_shingles").cast("double")))
-    spare = 2 + F.floor(F.floor(2 * F.pow(F.lit(2.0), band) / 9) / 4)
-    open_nodes = (members.groupBy("node").agg(F.count("*").alias("n_common")).join(sizes, "node")
-                  .where((F.col("n_shingles") * 4 <= SMALL_SET * 5) | (F.col("n_common") > spare)).select("node", "n_shingles"))
-    rooted = (members.join(open_nodes, "node").join(roots, "node", "left")
-              .select("cell", "node", "n_shingles", F.coalesce("component", "node").alias("root")))
+    # Members of common cells that are in different components are compared, unless they meet in a rarer cell.
+    odd = F.col("cell") % 2
+    by_size = Window.partitionBy("node", odd).orderBy(F.desc("members"), "cell")
+    rooted = (matched.where("members > 0").select(F.col("a").alias("cell"), F.col("b").alias("node"), "members")
+              .withColumn("place", F.row_number().over(by_size))
+              .join(sketches.select("node", "n_shingles", "spare_even", "spare_odd"), "node")
+              .where(F.col("place") > F.when(odd == 1, F.col("spare_odd")).otherwise(F.col("spare_even")))
+              .join(roots, "node", "left").select("cell", "node", "n_shingles", F.coalesce("component", "node").alias("root")))
     mixed = rooted.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("cell")
-    rooted = rooted.join(mixed, "cell").checkpoint()
-    other = rooted.select("cell", F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("root").alias("b_root"))
-    left_over = (rooted.withColumnRenamed("node", "a").join(other, "cell")
-                 .where("a < b and root <> b_root and n_shingles * 5 >= m * 4 and m * 5 >= n_shingles * 4")
-                 .select("a", "b").distinct())
+    left_over = (rooted.join(mixed, "cell").join(sketches.select("node", "sketch"), "node")
+                 .groupBy(F.pmod("cell", F.lit(8 * parts))).applyInArrow(_near_members, "a long, b long").distinct())
     left_over = _plausible(left_over, sketches).checkpoint()
     more = _sets_of(documents, left_over.select(F.explode(F.array("a", "b")).alias("node")))
     links = links.unionByName(_verified(left_over, more))
 
     roots = component_roots(links, "a", "b")
-    grouped = nodes.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).checkpoint()
+    grouped = nodes.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).checkpoint()
     names = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "root", "left").select(
         "doc_id", "n_shingles",

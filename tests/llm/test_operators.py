@@ -184,3 +184,23 @@ def test_empty_tables(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
     for result in (suffix_dedup.remove_repeats(none), jaccard_join.link_documents(none), quality_rules.judge_quality(none), byte_bpe.encode_documents(none, path)):
         assert result.count() == 0
+
+
+def test_edits_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """Invented edits of one text, each with too many changed words to be a near duplicate of another."""
+    rng = random.Random(11)
+    text = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = {}
+    for i in range(120):
+        words = list(text)
+        for at in rng.sample(range(150), 16):
+            words[at] = f"edit{i}x{at}"
+        texts[i] = " ".join(words)
+    texts[120] = " ".join(text)
+    texts[121] = " ".join([*text[:75], "changed", *text[76:]])
+    compared, plausible = [], jaccard_join._plausible
+    monkeypatch.setattr(jaccard_join, "_plausible", lambda pairs, sketches: compared.append(pairs.count()) or plausible(pairs, sketches))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()}
+    assert got == {i: min(i, 120) for i in texts}
+    assert compared[1] < 1000, compared  # of 7,381 pairs
